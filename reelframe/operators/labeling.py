@@ -24,9 +24,12 @@ def rating_stats(ratings: DataFrame, key: str = "movieId", value: str = "rating"
 
     Every row counts, repeats included.  The aggregate combines partial
     sums map-side, so a movie holding a tenth of all ratings adds one
-    partial row per input partition, not a tenth of the shuffle.
+    partial row per input partition, not a tenth of the shuffle.  The key
+    is never null in a delivery; filtering on it anyway gives the stats
+    the same plan whether or not a join later needs non-null keys, so the
+    threshold subquery and the joined side share one shuffle.
     """
-    return ratings.groupBy(key).agg(F.avg(value).alias("ratingAvg"),
+    return ratings.where(F.col(key).isNotNull()).groupBy(key).agg(F.avg(value).alias("ratingAvg"),
                                     F.count(value).alias("ratingCount"))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reelframe.functions.vocab import GENRES, TAG_TERMS
 from reelframe.operators import quality
 from reelframe.session import work_dir
-from reelframe.sources import tables
+from reelframe.sources import snapshots, tables
 
 
 def split_ratings(ratings: DataFrame, movies: DataFrame, output: str) -> tuple[str, str]:
@@ -150,3 +150,33 @@ SELECT issue, count(*) AS rows FROM (
   FROM tags) WHERE issue IS NOT NULL
 GROUP BY issue
 """
+
+
+def merge_latest(table: DataFrame | None, batch: DataFrame, movies: DataFrame) -> DataFrame:
+    """The latest-rating table after merging one batch of deliveries.
+
+    New pairs insert, later timestamps replace, and stale or repeated rows
+    change nothing: the winner per pair over table and batch is the same
+    max as over all rows ever merged.
+    """
+    valid = quality.valid_ratings(batch, movies)
+    rows = valid if table is None else table.select(*quality.RATING_COLUMNS).unionByName(valid)
+    return quality.latest_per_pair(rows, count_name=None).select(*quality.RATING_COLUMNS)
+
+
+def merge_latest_batches(spark: SparkSession, root: str, batches, movies: DataFrame) -> int:
+    """Merges batches in order into the keyed snapshot table at ``root``; returns its version.
+
+    Batch i becomes version i + 1.  A restarted run skips the batches
+    already committed and resumes at the first unmerged one; merging a
+    committed batch again is a no-op.
+    """
+    done = snapshots.latest_version(spark, root) or 0
+    for i, batch in enumerate(batches):
+        version = i + 1
+        if version <= done:
+            continue
+        prev = snapshots.read_version(spark, root, done) if done else None
+        snapshots.write_version(merge_latest(prev, batch, movies), root, version, overwrite=True)
+        done = version
+    return done
