@@ -197,6 +197,13 @@ def feature_table_csv_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame
     return read_feature_table(spark, out)
 
 
+FEATURE_TABLE_CSV_ROUNDTRIP_SQL = f"""
+SELECT CAST(movieId AS INTEGER) AS movieId, nullif(title, '') AS title, label, gCount, tCount,
+       {", ".join(f'"{c}"' for c in list(GENRE_COLUMNS.values()) + list(TAG_COLUMNS.values()))}
+FROM ({FEATURE_TABLE_SQL})
+"""
+
+
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(description="Write the movie feature table as CSV.")
     parser.add_argument("input_dir", help="folder with movies, tags and ratings Parquet tables")

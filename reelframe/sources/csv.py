@@ -18,6 +18,13 @@ from pyspark.sql import types as T
 
 QUOTING = {"quote": '"', "escape": '"'}
 
+# Reader option that keeps a quoted empty field ("") as the empty string.
+# Spark turns every field equal to its null marker into null, and the
+# default marker is the empty string, so "" and an unquoted empty field
+# would both become null.  With a control character as the marker, only
+# the unquoted empty field (which the parser reports as missing) is null.
+KEEP_EMPTY_STRINGS = {"nullValue": "\u0001"}
+
 RATINGS_CSV_SCHEMA = T.StructType([
     T.StructField("userId", T.LongType()),
     T.StructField("movieId", T.LongType()),
@@ -47,9 +54,10 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     return reader.options(**options).csv(path)
 
 
-def read_epoch_csv(spark: SparkSession, path: str, schema: T.StructType, time_column: str = "timestamp") -> DataFrame:
+def read_epoch_csv(spark: SparkSession, path: str, schema: T.StructType, time_column: str = "timestamp",
+                   **options) -> DataFrame:
     """Reads a CSV export with a declared schema and turns epoch seconds into timestamps."""
-    df = read_csv(spark, path, schema=schema)
+    df = read_csv(spark, path, schema=schema, **options)
     return df.withColumn(time_column, F.timestamp_seconds(F.col(time_column)))
 
 
@@ -63,8 +71,8 @@ def read_tags_csv(spark: SparkSession, path: str) -> DataFrame:
 
     A quoted empty field is the empty tag and an unquoted empty field is null.
     """
-    return read_epoch_csv(spark, path, TAGS_CSV_SCHEMA).select(
-        "userId", "movieId", "tag", "timestamp")
+    df = read_csv(spark, path, schema=TAGS_CSV_SCHEMA, **KEEP_EMPTY_STRINGS)
+    return df.withColumn("timestamp", F.timestamp_seconds(F.col("timestamp")))
 
 
 def with_epoch_seconds(df: DataFrame, time_column: str = "timestamp") -> DataFrame:
