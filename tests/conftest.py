@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
                .appName("reelframe-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
+             .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.checkpoint.dir", str(checkpoints))
