@@ -66,12 +66,15 @@ def prepare(features_df: DataFrame, columns=MODEL_FEATURES, key: str = "movieId"
     """The split feature table with only key, model columns, label and is_train, laid out and cached.
 
     The result is persisted (memory, then disk) because every fit reads it
-    once per iteration; partitions are sized to the row count.
+    once per iteration; partitions are sized to the row count.  Rows are
+    placed by a hash of the key and sorted by it, so every fit sees the
+    same rows in the same order and refits give the same model.
     """
     slim = with_split(features_df.select(key, *[F.col(f"`{c}`") for c in columns], "label"), key)
     rows = slim.count()
     parts = max(1, math.ceil(rows / ROWS_PER_PARTITION))
-    return slim.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+    laid_out = slim.repartition(parts, key).sortWithinPartitions(key)
+    return laid_out.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def fit(train: DataFrame, columns, estimator) -> PipelineModel:

@@ -56,14 +56,15 @@ def subset_search(spark: SparkSession, features_df: DataFrame, candidates=MODEL_
     """Held-out accuracy for every non-empty subset of ``candidates``.
 
     ``make_estimator(columns)`` returns the untrained estimator of a
-    subset.  ``parallelism`` bounds concurrent fits (default: the
-    session's default parallelism, at most 16).
+    subset.  ``parallelism`` bounds concurrent fits.  Small fits spend
+    most of their time waiting on the driver between iterations, so the
+    default is twice the session's default parallelism, at most 32.
     """
     combos = subsets(candidates)
     if len(combos) > max_subsets:
         raise ValueError(f"{len(combos)} subsets exceed the limit of {max_subsets}")
     prepared = models.prepare(features_df, candidates)
-    threads = parallelism or max(1, min(16, spark.sparkContext.defaultParallelism))
+    threads = parallelism or max(1, min(32, 2 * spark.sparkContext.defaultParallelism))
     try:
         with ThreadPoolExecutor(max_workers=threads) as pool:
             rows = list(pool.map(lambda c: _score(prepared, list(c), make_estimator), combos))

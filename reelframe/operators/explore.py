@@ -8,10 +8,11 @@ followed by a merge (``TakeOrderedAndProject``), never a global sort.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelframe.functions.columns import split_literal
+from reelframe.sources.csv import schema_of
 
 
 def row_count(df: DataFrame, name: str = "n_movies") -> DataFrame:
@@ -105,14 +106,6 @@ def tag_frequency(tags: DataFrame) -> DataFrame:
     return frequency(tags.where(F.col("tag").isNotNull()).select("tag"), "tag", "rows")
 
 
-def schema_table(df: DataFrame) -> DataFrame:
-    """The schema of ``df`` as rows of position, name, SQL type name and nullability."""
-    rows = [(i + 1, f.name, f.dataType.simpleString(), f.nullable)
-            for i, f in enumerate(df.schema.fields)]
-    return df.sparkSession.createDataFrame(
-        rows, "position int, name string, data_type string, nullable boolean")
-
-
 def exploration_report(movies: DataFrame, tags: DataFrame, preview_rows: int = 5) -> DataFrame:
     """The exploration job as one table of (section, position, name, value).
 
@@ -130,7 +123,7 @@ def exploration_report(movies: DataFrame, tags: DataFrame, preview_rows: int = 5
 
     count = row_count(movies).select(F.lit(1).alias("position"), F.lit("n_movies").alias("name"),
                                      F.col("n_movies").alias("value"))
-    schema = schema_table(movies).select("position", "name", F.col("data_type").alias("value"))
+    schema = schema_of(movies).select("position", "name", F.col("data_type").alias("value"))
     rows = preview(movies, preview_rows).select(
         F.row_number().over(_by_key()).alias("position"),
         F.col("movieId").alias("name"), F.col("title").alias("value"))
@@ -156,11 +149,10 @@ def exploration_report(movies: DataFrame, tags: DataFrame, preview_rows: int = 5
     return out
 
 
+# Row numbers for the bounded sections (at most a preview's rows each).
 def _by_key():
-    from pyspark.sql import Window
     return Window.orderBy(F.col("movieId").asc())
 
 
 def _by_count(count: str, tie: str):
-    from pyspark.sql import Window
     return Window.orderBy(F.col(count).desc(), F.col(tie).asc())

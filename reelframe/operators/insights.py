@@ -102,3 +102,17 @@ def genre_cooccurrence(movies: DataFrame) -> DataFrame:
 def movies_per_release_year(movies: DataFrame) -> DataFrame:
     """Catalog rows per release year; titles without a year count under null."""
     return movies.groupBy(release_year("title").alias("year")).agg(F.count(F.lit(1)).alias("movies"))
+
+
+def user_rating_profiles(ratings: DataFrame) -> DataFrame:
+    """Per user: rows delivered, non-null ratings, their mean, and the first and last rating time.
+
+    One hash aggregate on userId with partial results map-side; a user who
+    delivers a large share of all rows adds one partial row per partition.
+    """
+    return ratings.groupBy("userId").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count("rating").alias("ratings"),
+        F.avg("rating").alias("mean_rating"),
+        F.min("timestamp").alias("first_rated"),
+        F.max("timestamp").alias("last_rated"))

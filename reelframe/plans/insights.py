@@ -121,3 +121,15 @@ SELECT CAST(nullif(regexp_extract(regexp_replace(title, '\\s+$', ''), '\\(([0-9]
        count(*) AS movies
 FROM movies GROUP BY 1
 """
+
+
+def user_rating_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-user rating activity: rows, non-null ratings, mean stars and active period."""
+    return insights.user_rating_profiles(tables.ratings(spark, base_dir))
+
+
+USER_RATING_PROFILES_SQL = """
+SELECT userId, count(*) AS rows, count(rating) AS ratings, avg(rating) AS mean_rating,
+       min(timestamp) AS first_rated, max(timestamp) AS last_rated
+FROM ratings GROUP BY userId
+"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelframe.functions.columns import valid_rating
 from reelframe.functions.vocab import GENRES, TAG_TERMS
 from reelframe.operators import quality
 from reelframe.session import work_dir
@@ -159,9 +160,12 @@ def merge_latest(table: DataFrame | None, batch: DataFrame, movies: DataFrame) -
     change nothing: the winner per pair over table and batch is the same
     max as over all rows ever merged.
     """
-    valid = quality.valid_ratings(batch, movies)
+    valid = batch.where(valid_rating("rating")).select(*quality.RATING_COLUMNS)
     rows = valid if table is None else table.select(*quality.RATING_COLUMNS).unionByName(valid)
-    return quality.latest_per_pair(rows, count_name=None).select(*quality.RATING_COLUMNS)
+    # Reduce per pair first (a shuffle keyed on the pair), then check the
+    # catalog on one row per pair; stored rows always pass the check.
+    latest = quality.latest_per_pair(rows, count_name=None)
+    return latest.join(movies.select("movieId"), "movieId", "left_semi").select(*quality.RATING_COLUMNS)
 
 
 def merge_latest_batches(spark: SparkSession, root: str, batches, movies: DataFrame) -> int:

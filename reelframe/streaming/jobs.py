@@ -204,15 +204,21 @@ def run_ratings_latest(spark: SparkSession, source: str, movies: DataFrame, outp
                        available_now: bool = True) -> StreamingQuery:
     """Upserts each user's latest valid rating per movie into the keyed table at ``output``.
 
-    The state store holds the winning (timestamp, rating) per pair; a
-    re-delivered or older row leaves the winner, and so the table, as it is.
+    The state store holds the winning (timestamp, rating) per pair, keyed
+    and partitioned by the pair, so a hot movie spreads over its users; a
+    re-delivered or older row leaves the winner, and so the table, as it
+    is.  Catalog membership is the same for every row of a pair, so it is
+    checked on each batch's changed pairs in the sink.
     """
+    sink = keyed_snapshot_sink(output, ["userId", "movieId"])
+    keys = movies.select("movieId")
+
+    def merge_known(batch: DataFrame, batch_id: int) -> None:
+        sink(batch.join(keys, "movieId", "left_semi"), batch_id)
+
     ratings = file_stream(spark, source, RATINGS_SCHEMA, files_per_batch)
-    valid = ratings.where(valid_rating("rating")).join(
-        movies.select("movieId"), "movieId", "left_semi")
-    latest = quality.latest_per_pair(valid, count_name=None)
-    return _start(latest, keyed_snapshot_sink(output, ["userId", "movieId"]), checkpoint, "update",
-                  available_now, "ratings_latest")
+    latest = quality.latest_per_pair(ratings.where(valid_rating("rating")), count_name=None)
+    return _start(latest, merge_known, checkpoint, "update", available_now, "ratings_latest")
 
 
 def merge_feed_records(catalog: DataFrame, records: DataFrame) -> DataFrame:

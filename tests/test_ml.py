@@ -87,3 +87,15 @@ def test_subset_search_reports_every_subset_once(spark, planted):
 def test_subsets_order():
     assert len(search.subsets(MODEL_FEATURES)) == 127
     assert search.subsets("ab") == [("a",), ("b",), ("a", "b")]
+
+
+def test_perceptron_refits_identically(spark, planted):
+    a = models.prepare(planted.repartition(3))
+    b = models.prepare(planted.repartition(5))
+    cols = ["gCount", "tCount", "Drama"]
+
+    def predictions(prepared):
+        model = models.fit(prepared.where("is_train"), cols, models.perceptron(3, max_iter=30))
+        return models.scored(model, prepared.where("not is_train")).select("movieId", "prediction")
+
+    assert predictions(a).exceptAll(predictions(b)).count() == 0
