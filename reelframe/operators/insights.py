@@ -9,7 +9,7 @@ to at most the vocabulary size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelframe.functions.columns import release_year, split_literal
@@ -63,18 +63,27 @@ def genre_label_distribution(features: DataFrame) -> DataFrame:
 def tag_label_lift(features: DataFrame) -> DataFrame:
     """Per (tag column, label): rows, share among the term's rows, and lift over the label's share.
 
-    The per-term and per-label totals are small aggregates (one row per
-    term or label) joined back to the per-pair counts.
+    One pass over the feature table counts both the (term, label) pairs
+    and the rows per label (under an empty term, which no column has).
+    The per-term and overall totals come from windows over that small
+    result, which holds at most (terms + 1) x labels rows.
     """
-    pairs = (flagged_terms(features, list(TAG_COLUMNS.values()), "term")
-             .groupBy("term", "label").agg(F.count(F.lit(1)).alias("movies")))
-    term_totals = pairs.groupBy("term").agg(F.sum("movies").alias("term_rows"))
-    label_totals = features.groupBy("label").agg(F.count(F.lit(1)).alias("label_rows"))
-    n = features.agg(F.count(F.lit(1)).alias("n")).select("n").scalar()
-    out = pairs.join(term_totals, "term").join(label_totals, "label")
+    names = F.array(F.lit(""), *[F.when(F.col(f"`{c}`") == 1.0, F.lit(c)) for c in TAG_COLUMNS.values()])
+    counts = (features.select("label", F.explode(F.array_compact(names)).alias("term"))
+              .groupBy("term", "label").agg(F.count(F.lit(1)).alias("movies")))
+    is_total = F.col("term") == ""
+    by_label = Window.partitionBy("label")
+    by_term = Window.partitionBy("term")
+    everything = Window.partitionBy()
+    with_totals = counts.select(
+        "term", "label", "movies",
+        F.max(F.when(is_total, F.col("movies"))).over(by_label).alias("label_rows"),
+        F.sum(F.when(is_total, F.col("movies"))).over(everything).alias("n"),
+        F.sum("movies").over(by_term).alias("term_rows"))
     share = F.col("movies") / F.col("term_rows")
-    return out.select("term", "label", "movies", share.alias("share"),
-                      (share / (F.col("label_rows") / n)).alias("lift"))
+    return with_totals.where(~is_total).select(
+        "term", "label", "movies", share.alias("share"),
+        (share / (F.col("label_rows") / F.col("n"))).alias("lift"))
 
 
 def rating_histogram(ratings: DataFrame) -> DataFrame:
