@@ -9,18 +9,18 @@ from pyspark.sql import SparkSession
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
-    checkpoints = tmp_path_factory.mktemp("checkpoints")
+def spark():
     session = (SparkSession.builder.master("local[4]")
                .appName("reelframe-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
-             .config("spark.ui.showConsoleProgress", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
-               .config("spark.checkpoint.dir", str(checkpoints))
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
+    # Work folders go under the session's checkpoint folder; a local
+    # session without one gets a private folder from the library.
     yield session
     session.stop()
 
