@@ -5,6 +5,8 @@ Run as a standalone job::
 
     python -m reelframe.plans.featurize INPUT_DIR OUTPUT_PATH [--files N]
 
+``--files 1`` writes a single CSV part file.
+
 It reads ``movies``, ``tags`` and ``ratings`` from INPUT_DIR and writes
 the feature table as CSV with a header row to OUTPUT_PATH, failing before
 writing anything if OUTPUT_PATH exists.
@@ -180,8 +182,12 @@ GROUP BY l.label
 """
 
 
-def write_feature_table(spark: SparkSession, base_dir: str, output: str, files: int | None = 1) -> str:
-    """Builds the feature table and writes it as CSV; fails if ``output`` exists."""
+def write_feature_table(spark: SparkSession, base_dir: str, output: str, files: int | None = None) -> str:
+    """Builds the feature table and writes it as CSV; fails if ``output`` exists.
+
+    By default every task writes its own part file; ``files=1`` gives a
+    single file, at the cost of one writer task for the whole table.
+    """
     csv_io.write_csv(feature_table(spark, base_dir), output, files=files)
     return output
 
@@ -208,8 +214,8 @@ def main(argv=None) -> None:
     parser = argparse.ArgumentParser(description="Write the movie feature table as CSV.")
     parser.add_argument("input_dir", help="folder with movies, tags and ratings Parquet tables")
     parser.add_argument("output", help="new folder for the CSV output; must not exist")
-    parser.add_argument("--files", type=int, default=1,
-                        help="number of CSV part files (0 lets Spark decide)")
+    parser.add_argument("--files", type=int, default=0,
+                        help="number of CSV part files (default 0: one per task)")
     args = parser.parse_args(argv)
     builder = SparkSession.builder.appName("featurize")
     for k, v in RECOMMENDED_CONF.items():
