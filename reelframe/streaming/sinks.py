@@ -38,11 +38,17 @@ def keyed_snapshot_sink(root: str, keys, merge: Callable[[DataFrame, DataFrame],
         committed = snapshots.committed_versions(spark, root)
         if version not in committed:
             earlier = [v for v in committed if v < version]
-            if earlier:
-                nxt = merge(snapshots.read_version(spark, root, earlier[-1]), batch)
-            else:
-                nxt = batch
-            snapshots.write_version(nxt, root, version, overwrite=True)
+            # The merge reads the batch twice (its keys and its rows); keep
+            # it so the micro-batch plan, state update included, runs once.
+            rows = batch.persist()
+            try:
+                if earlier:
+                    nxt = merge(snapshots.read_version(spark, root, earlier[-1]), rows)
+                else:
+                    nxt = rows
+                snapshots.write_version(nxt, root, version, overwrite=True)
+            finally:
+                rows.unpersist()
         if after is not None:
             after(snapshots.read_version(spark, root, version), version)
     return handle
