@@ -14,7 +14,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelframe.functions.columns import hash_bucket, round_half_up
@@ -102,13 +102,18 @@ def accuracy_table(predictions: DataFrame, features_label: str | None = None) ->
 def majority_baseline(split_df: DataFrame) -> DataFrame:
     """Accuracy on the test rows of predicting the most common training label (ties to the smaller).
 
-    The test counts are scalar subqueries of the one-row baseline, so no
-    training rows give no row.
+    One pass counts training and test rows per label; the pick and the
+    test total come from windows over that result, one row per class.
+    No training rows give no row.
     """
-    top = (split_df.where(F.col("is_train")).groupBy("label").agg(F.count(F.lit(1)).alias("n"))
-           .orderBy(F.col("n").desc(), F.col("label").asc()).limit(1))
-    test = split_df.where(~F.col("is_train"))
-    total = test.agg(F.count(F.lit(1))).scalar()
-    correct = test.where(F.col("label") == top.select("label").scalar()).agg(F.count(F.lit(1))).scalar()
-    out = top.select(F.col("label").alias("baseline_label"), correct.alias("correct"), total.alias("total"))
-    return out.withColumn("accuracy", F.when(F.col("total") > 0, round_half_up("correct", "total")))
+    per_label = split_df.groupBy("label").agg(
+        F.sum(F.col("is_train").cast("bigint")).alias("n_train"),
+        F.sum((~F.col("is_train")).cast("bigint")).alias("n_test"))
+    ranked = per_label.select(
+        "label", "n_train", "n_test",
+        F.sum("n_test").over(Window.partitionBy()).alias("total"),
+        F.row_number().over(Window.orderBy(F.col("n_train").desc(), F.col("label").asc())).alias("rank"))
+    top = ranked.where((F.col("rank") == 1) & (F.col("n_train") > 0))
+    return top.select(F.col("label").alias("baseline_label"), F.col("n_test").alias("correct"),
+                      F.col("total"),
+                      F.when(F.col("total") > 0, round_half_up("n_test", "total")).alias("accuracy"))
