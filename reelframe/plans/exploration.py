@@ -1,5 +1,12 @@
 """The exploration job and its single reports over a data folder.
 
+Run the whole job as a standalone program::
+
+    python -m reelframe.plans.exploration INPUT_DIR
+
+It prints the report table: movie count, schema, previews, title lengths,
+the four-digit title count, genre frequencies and the most tagged titles.
+
 Each function takes a session and a data folder and returns a lazy
 DataFrame.  The ``*_SQL`` constants state the same results in plain SQL
 over tables named ``movies``, ``tags`` and ``ratings``; the test suite
@@ -8,9 +15,12 @@ runs them in DuckDB and compares.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelframe.operators import explore
+from reelframe.session import RECOMMENDED_CONF
 from reelframe.sources import tables
 
 
@@ -120,3 +130,20 @@ GROUP BY tag ORDER BY rows DESC, tag ASC
 def explore_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole exploration job as one report table."""
     return explore.exploration_report(tables.movies(spark, base_dir), tables.tags(spark, base_dir))
+
+
+def main(argv=None) -> None:
+    parser = argparse.ArgumentParser(description="Exploration report of a movie data folder.")
+    parser.add_argument("input_dir", help="folder with movies and tags Parquet tables")
+    args = parser.parse_args(argv)
+    builder = SparkSession.builder.appName("explore")
+    for k, v in RECOMMENDED_CONF.items():
+        builder = builder.config(k, v)
+    spark = builder.getOrCreate()
+    for row in explore_catalog(spark, args.input_dir).collect():
+        position = "" if row["position"] is None else row["position"]
+        print(f"{row['section']}\t{position}\t{row['name']}\t{row['value']}")
+
+
+if __name__ == "__main__":
+    main()
