@@ -125,3 +125,20 @@ def user_rating_profiles(ratings: DataFrame) -> DataFrame:
         F.avg("rating").alias("mean_rating"),
         F.min("timestamp").alias("first_rated"),
         F.max("timestamp").alias("last_rated"))
+
+
+def user_tag_concentration(tags: DataFrame, k: int = 20) -> DataFrame:
+    """The k users with the most tag rows (ties to the smaller userId), with their share of all rows.
+
+    Per-user counts combine map-side; the top k are cut without a global
+    sort, and the running share is a window over those k rows only.
+    """
+    per_user = tags.groupBy("userId").agg(F.count(F.lit(1)).alias("tag_rows"))
+    total = tags.agg(F.count(F.lit(1))).scalar()
+    top = per_user.orderBy(F.col("tag_rows").desc(), F.col("userId").asc()).limit(k)
+    order = Window.orderBy(F.col("tag_rows").desc(), F.col("userId").asc())
+    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return top.select(
+        F.row_number().over(order).alias("rank"), "userId", "tag_rows",
+        (F.col("tag_rows") / total).alias("share"),
+        (F.sum("tag_rows").over(running) / total).alias("cumulative_share"))

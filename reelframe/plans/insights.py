@@ -133,3 +133,20 @@ SELECT userId, count(*) AS rows, count(rating) AS ratings, avg(rating) AS mean_r
        min(timestamp) AS first_rated, max(timestamp) AS last_rated
 FROM ratings GROUP BY userId
 """
+
+
+def user_tag_concentration(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
+    """The 20 most active tagging users and the share of all tag rows they applied."""
+    return insights.user_tag_concentration(tables.tags(spark, base_dir), k)
+
+
+USER_TAG_CONCENTRATION_SQL = """
+WITH u AS (SELECT userId, count(*) AS tag_rows FROM tags GROUP BY userId
+           ORDER BY tag_rows DESC, userId ASC LIMIT 20),
+     n AS (SELECT count(*) AS n FROM tags)
+SELECT CAST(row_number() OVER (ORDER BY tag_rows DESC, userId ASC) AS INTEGER) AS rank,
+       userId, tag_rows, tag_rows / n.n AS share,
+       sum(tag_rows) OVER (ORDER BY tag_rows DESC, userId ASC
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) / n.n AS cumulative_share
+FROM u, n
+"""
