@@ -53,3 +53,17 @@ def test_upsert_last_record_wins_and_is_idempotent(spark):
     assert got[10][1] == "feed" and got[14] == (" padded ", "feed")
     again = upsert_catalog(merged, records)
     assert again.exceptAll(merged).count() == 0 and merged.exceptAll(again).count() == 0
+
+
+def test_apply_feed_twice_leaves_the_table_unchanged(spark, tmp_path):
+    from reelframe.plans import catalog_feed
+    from reelframe.sources import snapshots
+    root = str(tmp_path / "catalog")
+    catalog_feed.seed_catalog(fx.movies(spark), root)
+    first = catalog_feed.apply_feed(spark, root, _feed(spark), str(tmp_path / "q1"))
+    second = catalog_feed.apply_feed(spark, root, _feed(spark), str(tmp_path / "q2"))
+    a = snapshots.read_version(spark, root, first)
+    b = snapshots.read_version(spark, root, second)
+    assert second == first + 1
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    assert spark.read.parquet(str(tmp_path / "q1")).count() == 9
