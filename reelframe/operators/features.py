@@ -62,16 +62,18 @@ def tag_flags(tags: DataFrame, vocab=TAG_COLUMNS) -> DataFrame:
         *[F.max(equals_flag("tag", term)).alias(name) for term, name in vocab.items()])
 
 
-def feature_table(movies: DataFrame, tags: DataFrame, ratings: DataFrame) -> DataFrame:
+def feature_table(movies: DataFrame, tags: DataFrame, ratings: DataFrame,
+                  stats: DataFrame | None = None) -> DataFrame:
     """The 44-column feature table: one row per movie with tag rows and rating rows.
 
     Labels use thresholds over all ratings, including movieIds the joins
     later drop.  All three inputs are reduced to one row per movieId
     before the inner joins, so the joins never see a hot key twice.
+    ``stats`` may pass the per-movie rating stats computed once.
     """
     genres = genre_flags(movies, keep=("movieId", "title"))
     tag_side = tag_flags(tags)
-    labels = quadrant_labels(ratings)
+    labels = quadrant_labels(ratings, stats)
     joined = genres.join(tag_side, "movieId", "inner").join(labels, "movieId", "inner")
     return joined.select(
         "movieId", "title", "label", "gCount", "tCount",

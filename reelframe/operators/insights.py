@@ -23,9 +23,12 @@ def most_rated(ratings: DataFrame, movies: DataFrame, k: int = 10) -> DataFrame:
     return top_k_lookup(rating_stats(ratings), movies, "ratingCount", k)
 
 
-def top_rated(ratings: DataFrame, movies: DataFrame, k: int = 10) -> DataFrame:
-    """The k catalog movies with the best mean among those rated at least avgCount times."""
-    stats = rating_stats(ratings)
+def top_rated(ratings: DataFrame, movies: DataFrame, k: int = 10, stats: DataFrame | None = None) -> DataFrame:
+    """The k catalog movies with the best mean among those rated at least avgCount times.
+
+    ``stats`` may pass the per-movie rating stats computed once.
+    """
+    stats = rating_stats(ratings) if stats is None else stats
     avg_count = thresholds(stats).select("avgCount").scalar()
     candidates = (stats.where(F.col("ratingCount") >= avg_count)
                   .join(movies.select("movieId", "title"), "movieId", "inner"))

@@ -64,6 +64,10 @@ def with_labels(stats: DataFrame, thresholds_df: DataFrame | None = None) -> Dat
     return stats.withColumn("label", label_expr(F.col("ratingAvg"), F.col("ratingCount"), avg_r, avg_c))
 
 
-def quadrant_labels(ratings: DataFrame) -> DataFrame:
-    """movieId and label for every movieId of ratings."""
-    return with_labels(rating_stats(ratings)).select("movieId", "label")
+def quadrant_labels(ratings: DataFrame, stats: DataFrame | None = None) -> DataFrame:
+    """movieId and label for every movieId of ratings.
+
+    ``stats`` may pass ``rating_stats(ratings)`` computed (and saved) once.
+    """
+    stats = rating_stats(ratings) if stats is None else stats
+    return with_labels(stats).select("movieId", "label")

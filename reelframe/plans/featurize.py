@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelframe.functions.vocab import GENRE_COLUMNS, TAG_COLUMNS, feature_columns
 from reelframe.operators import features, labeling
-from reelframe.session import RECOMMENDED_CONF, work_dir
+from reelframe.session import RECOMMENDED_CONF, materialize, work_dir
 from reelframe.sources import csv as csv_io
 from reelframe.sources import tables
 
@@ -75,9 +75,19 @@ FROM (SELECT movieId, avg(rating) AS a, count(rating) AS n FROM ratings GROUP BY
 """
 
 
+def saved_rating_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-movie rating stats, computed once and saved in the shared checkpoint folder.
+
+    Labels need the stats twice, once per movie and once for the global
+    thresholds; reading the saved copy avoids a second pass over ratings.
+    """
+    return materialize(labeling.rating_stats(tables.ratings(spark, base_dir)))
+
+
 def quadrant_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     """The four-class label of every rated movieId."""
-    return labeling.quadrant_labels(tables.ratings(spark, base_dir))
+    ratings = tables.ratings(spark, base_dir)
+    return labeling.quadrant_labels(ratings, saved_rating_stats(spark, base_dir))
 
 
 _LABELS_CTE = """
@@ -139,7 +149,7 @@ FROM tag_sets
 
 def feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 44-column feature table of the movies with both tags and ratings."""
-    return features.feature_table(*_inputs(spark, base_dir))
+    return features.feature_table(*_inputs(spark, base_dir), stats=saved_rating_stats(spark, base_dir))
 
 
 FEATURE_TABLE_SQL = f"""

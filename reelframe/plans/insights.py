@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelframe.functions.vocab import GENRE_COLUMNS, TAG_COLUMNS
 from reelframe.operators import insights
-from reelframe.plans.featurize import FEATURE_TABLE_SQL, feature_table
+from reelframe.plans.featurize import FEATURE_TABLE_SQL, feature_table, saved_rating_stats
 from reelframe.sources import tables
 
 
@@ -25,7 +25,8 @@ JOIN movies m ON m.movieId = s.movieId
 
 def top_rated_movies(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """The k best-rated catalog movies among those rated at least as often as the average movie."""
-    return insights.top_rated(tables.ratings(spark, base_dir), tables.movies(spark, base_dir), k)
+    return insights.top_rated(tables.ratings(spark, base_dir), tables.movies(spark, base_dir), k,
+                              stats=saved_rating_stats(spark, base_dir))
 
 
 TOP_RATED_MOVIES_SQL = """

@@ -54,3 +54,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/reelframe/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """``df`` computed once and saved with a reliable checkpoint in the shared folder.
+
+    Used where one small result feeds a plan twice (per-movie statistics
+    and the thresholds derived from them): later reads come from the saved
+    copy, not from a second pass over the input, and survive lost executors.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
