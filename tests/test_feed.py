@@ -7,6 +7,7 @@ from reelframe.sources import feed
 
 from tests import fixture_tables as fx
 
+# Made-up feed lines; several are malformed on purpose, one per rejection reason.
 LINES = [
     (1, "movieId,title,genres"),
     (2, '10,"Say ""Hi"", Bob (2001)",Comedy'),
