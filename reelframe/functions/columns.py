@@ -71,6 +71,11 @@ def release_year(title) -> Column:
     return F.when(year != "", year.cast("int"))
 
 
+def utc_year(ts) -> Column:
+    """Calendar year (UTC) of a timestamp, whatever the session time zone."""
+    return F.year(F.date_from_unix_date(F.floor(F.unix_seconds(col(ts)) / 86400).cast("int")))
+
+
 def valid_rating(rating) -> Column:
     """True for a half-step value from 0.5 to 5.0, false otherwise (null too)."""
     return F.coalesce(col(rating).isin(*RATING_SCALE), F.lit(False))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelframe.functions.columns import release_year, split_literal
+from reelframe.functions.columns import release_year, split_literal, utc_year
 from reelframe.functions.vocab import GENRE_COLUMNS, TAG_COLUMNS
 from reelframe.operators.explore import top_k_lookup
 from reelframe.operators.labeling import rating_stats, thresholds
@@ -145,3 +145,24 @@ def user_tag_concentration(tags: DataFrame, k: int = 20) -> DataFrame:
         F.row_number().over(order).alias("rank"), "userId", "tag_rows",
         (F.col("tag_rows") / total).alias("share"),
         (F.sum("tag_rows").over(running) / total).alias("cumulative_share"))
+
+
+def rating_time_drift(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Non-null ratings and their mean per (release year, UTC rating year) of catalog movies.
+
+    Ratings are first reduced to (movieId, rating year) sums and counts,
+    which combine map-side, so the most rated movie reaches the join as one
+    row per year rather than as all of its ratings.  Only that small
+    aggregate meets the catalog, and the cells are regrouped by the release
+    year parsed from the title (null when the title has none).  Ratings of
+    movieIds missing from the catalog have no release year and are left out.
+    Means are sums over counts, exact for half-step stars.
+    """
+    per_movie_year = ratings.groupBy("movieId", utc_year("timestamp").alias("rating_year")).agg(
+        F.sum("rating").alias("stars"), F.count("rating").alias("ratings"))
+    years = movies.select("movieId", release_year("title").alias("release_year"))
+    cells = (per_movie_year.join(years, "movieId", "inner")
+             .groupBy("release_year", "rating_year")
+             .agg(F.sum("stars").alias("stars"), F.sum("ratings").alias("ratings")))
+    return cells.select("release_year", "rating_year", "ratings",
+                        (F.col("stars") / F.when(F.col("ratings") > 0, F.col("ratings"))).alias("mean_rating"))

@@ -124,6 +124,21 @@ FROM movies GROUP BY 1
 """
 
 
+def rating_time_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean stars per release year and rating year, to see whether ratings drift over time."""
+    return insights.rating_time_drift(tables.ratings(spark, base_dir), tables.movies(spark, base_dir))
+
+
+RATING_TIME_DRIFT_SQL = """
+SELECT CAST(nullif(regexp_extract(regexp_replace(m.title, '\\s+$', ''), '\\(([0-9]{4})\\)$', 1), '') AS INTEGER)
+           AS release_year,
+       CAST(year(r.timestamp) AS INTEGER) AS rating_year,
+       count(r.rating) AS ratings, avg(r.rating) AS mean_rating
+FROM ratings r JOIN movies m ON m.movieId = r.movieId
+GROUP BY 1, 2
+"""
+
+
 def user_rating_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-user rating activity: rows, non-null ratings, mean stars and active period."""
     return insights.user_rating_profiles(tables.ratings(spark, base_dir))

@@ -50,3 +50,36 @@ def test_user_tag_concentration(spark):
 def test_rating_histogram_keeps_nulls(spark):
     got = {x.rating: x.rows for x in insights.rating_histogram(fx.ratings(spark)).collect()}
     assert got[None] == 1 and got[1.5] == 3
+
+
+def test_rating_time_drift_matches_brute_force(spark):
+    import datetime as dt
+    from collections import defaultdict
+
+    utc = dt.timezone.utc
+    movies_rows = [(1, "Old (1990)"), (2, "New (2010) "), (3, "No year"), (4, None)]
+    ratings_rows = [
+        (1, 1, 4.0, dt.datetime(2000, 12, 31, 23, 59, 59, tzinfo=utc)),
+        (2, 1, 3.0, dt.datetime(2001, 1, 1, 0, 0, 0, tzinfo=utc)),
+        (3, 1, None, dt.datetime(2001, 6, 1, tzinfo=utc)),
+        (1, 2, 5.0, dt.datetime(2011, 3, 1, tzinfo=utc)),
+        (1, 2, 5.0, dt.datetime(2011, 3, 1, tzinfo=utc)),
+        (2, 3, 2.5, dt.datetime(2011, 3, 1, tzinfo=utc)),
+        (3, 4, 1.0, dt.datetime(2012, 3, 1, tzinfo=utc)),
+        (4, 4, None, dt.datetime(2013, 3, 1, tzinfo=utc)),
+        (5, 99, 0.5, dt.datetime(2012, 3, 1, tzinfo=utc)),
+    ]
+    movies = spark.createDataFrame(movies_rows, "movieId bigint, title string")
+    ratings = spark.createDataFrame(ratings_rows, "userId bigint, movieId bigint, rating double, timestamp timestamp")
+    release = {1: 1990, 2: 2010, 3: None, 4: None}
+    cells = defaultdict(list)
+    for _, movie, stars, ts in ratings_rows:
+        if movie in release:
+            cells[(release[movie], ts.year)].append(stars)
+    want = {}
+    for key, values in cells.items():
+        present = [v for v in values if v is not None]
+        want[key] = (len(present), sum(present) / len(present) if present else None)
+    got = {(x.release_year, x.rating_year): (x.ratings, x.mean_rating)
+           for x in insights.rating_time_drift(ratings, movies).collect()}
+    assert got == want
