@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelframe.operators.merge import upsert_catalog
+from reelframe.operators.merge import record_history, upsert_catalog
 from reelframe.session import work_dir
 from reelframe.sources import feed, snapshots, tables
 from reelframe.sources.feed import _THREE_FIELDS, _WELL_QUOTED
@@ -22,6 +22,18 @@ def catalog_feed_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     return feed.rejects(feed.parse_lines(tables.catalog_feed(spark, base_dir)))
 
 
+def catalog_feed_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every well-formed feed record with the line that replaced it, for auditing the upsert.
+
+    ``replaced_by`` is the line number of the next record for the same
+    movieId; it is null for the record the upsert applies, so ``applied``
+    marks exactly one record per movieId.
+    """
+    history = record_history(feed.records(feed.parse_lines(tables.catalog_feed(spark, base_dir))),
+                             "movieId", "line_no")
+    return history.withColumn("applied", history["replaced_by"].isNull())
+
+
 def apply_feed(spark: SparkSession, catalog_root: str, feed_lines: DataFrame, quarantine: str) -> int:
     """Merges a feed into the newest catalog snapshot and writes the next snapshot.
 
@@ -101,3 +113,15 @@ SELECT coalesce(l.movieId, m.movieId) AS movieId,
        CASE WHEN l.movieId IS NOT NULL THEN 'feed' ELSE 'catalog' END AS source
 FROM movies m FULL OUTER JOIN latest l ON l.movieId = m.movieId
 """
+
+CATALOG_FEED_HISTORY_SQL = f"""
+WITH {_PARSED_CTE},
+rec AS (
+  SELECT line_no, CAST(f1 AS BIGINT) AS movieId, f2 AS title, f3 AS genres
+  FROM parsed WHERE reason IS NULL),
+hist AS (
+  SELECT line_no, movieId, title, genres,
+         lead(line_no) OVER (PARTITION BY movieId ORDER BY line_no) AS replaced_by
+  FROM rec)
+SELECT line_no, movieId, title, genres, replaced_by, replaced_by IS NULL AS applied FROM hist
+"""

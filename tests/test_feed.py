@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from reelframe.operators.merge import upsert_catalog
+from reelframe.operators.merge import record_history, upsert_catalog
 from reelframe.sources import feed
 
 from tests import fixture_tables as fx
@@ -68,3 +68,29 @@ def test_apply_feed_twice_leaves_the_table_unchanged(spark, tmp_path):
     assert second == first + 1
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert spark.read.parquet(str(tmp_path / "q1")).count() == 9
+
+
+def test_record_history_matches_brute_force_across_blocks(spark):
+    import random
+
+    rng = random.Random(7)
+    # One hot key holds a third of the records; others repeat a few times or once.
+    rows = []
+    for line_no in range(1, 301):
+        key = 1 if line_no % 3 == 0 else rng.choice([2, 3, 4, 5, 6, 7, 8, 9, None])
+        rows.append((line_no, key, f"t{line_no}"))
+    records = spark.createDataFrame(rows, "line_no bigint, movieId bigint, title string")
+    want = {}
+    for line_no, key, _ in rows:
+        later = [n for n, k, _ in rows if k == key and n > line_no] if key is not None else \
+            [n for n, k, _ in rows if k is None and n > line_no]
+        want[line_no] = min(later) if later else None
+    for block_size in (1, 4, 7, 1 << 16):
+        got = {x.line_no: x.replaced_by for x in record_history(records, "movieId", "line_no", block_size).collect()}
+        assert got == want, block_size
+
+
+def test_feed_history_marks_the_applied_record(spark):
+    records = feed.records(feed.parse_lines(_feed(spark)))
+    got = {x.line_no: x.replaced_by for x in record_history(records, "movieId", "line_no").collect()}
+    assert got == {2: None, 10: 11, 11: None, 13: None}
