@@ -140,7 +140,8 @@ def main(argv=None) -> None:
     for k, v in RECOMMENDED_CONF.items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
-    for row in explore_catalog(spark, args.input_dir).collect():
+    # Rows stream to the console one partition at a time; the genre section grows with the data.
+    for row in explore_catalog(spark, args.input_dir).toLocalIterator():
         position = "" if row["position"] is None else row["position"]
         print(f"{row['section']}\t{position}\t{row['name']}\t{row['value']}")
 
