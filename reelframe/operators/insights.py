@@ -166,3 +166,28 @@ def rating_time_drift(ratings: DataFrame, movies: DataFrame) -> DataFrame:
              .agg(F.sum("stars").alias("stars"), F.sum("ratings").alias("ratings")))
     return cells.select("release_year", "rating_year", "ratings",
                         (F.col("stars") / F.when(F.col("ratings") > 0, F.col("ratings"))).alias("mean_rating"))
+
+
+def movie_rating_quartiles(ratings: DataFrame) -> DataFrame:
+    """Exact first quartile, median and third quartile of each movie's non-null stars.
+
+    Each is the lower quantile: the smallest value whose 1-based rank in
+    ascending order reaches ceil(q * n), repeats included.  Stars take few
+    distinct values, so ratings are first counted per (movieId, stars),
+    which combines map-side; the running counts are a window over those
+    few rows per movie, never over a movie's ratings.
+    """
+    hist = (ratings.where(F.col("rating").isNotNull())
+            .groupBy("movieId", "rating").agg(F.count(F.lit(1)).alias("k")))
+    ordered = Window.partitionBy("movieId").orderBy("rating").rowsBetween(Window.unboundedPreceding,
+                                                                          Window.currentRow)
+    running = hist.select("movieId", "rating", F.sum("k").over(ordered).alias("upto"),
+                          F.sum("k").over(Window.partitionBy("movieId")).alias("n"))
+
+    def lower_quantile(numerator: int, denominator: int) -> F.Column:
+        rank = F.expr(f"(n * {numerator} + {denominator - 1}) div {denominator}")
+        return F.min(F.when(F.col("upto") >= rank, F.col("rating")))
+
+    return running.groupBy("movieId").agg(
+        F.first("n").alias("ratings"), lower_quantile(1, 4).alias("q1"),
+        lower_quantile(1, 2).alias("median"), lower_quantile(3, 4).alias("q3"))

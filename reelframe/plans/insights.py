@@ -139,6 +139,25 @@ GROUP BY 1, 2
 """
 
 
+def movie_rating_quartiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact quartiles of each rated movie's stars, beside the approximate median sketch."""
+    return insights.movie_rating_quartiles(tables.ratings(spark, base_dir))
+
+
+MOVIE_RATING_QUARTILES_SQL = """
+WITH r AS (
+  SELECT movieId, rating,
+         row_number() OVER (PARTITION BY movieId ORDER BY rating) AS pos,
+         count(*) OVER (PARTITION BY movieId) AS n
+  FROM ratings WHERE rating IS NOT NULL)
+SELECT movieId, n AS ratings,
+       max(CASE WHEN pos = ceil(n * 0.25) THEN rating END) AS q1,
+       max(CASE WHEN pos = ceil(n * 0.5) THEN rating END) AS median,
+       max(CASE WHEN pos = ceil(n * 0.75) THEN rating END) AS q3
+FROM r GROUP BY movieId, n
+"""
+
+
 def user_rating_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-user rating activity: rows, non-null ratings, mean stars and active period."""
     return insights.user_rating_profiles(tables.ratings(spark, base_dir))

@@ -83,3 +83,26 @@ def test_rating_time_drift_matches_brute_force(spark):
     got = {(x.release_year, x.rating_year): (x.ratings, x.mean_rating)
            for x in insights.rating_time_drift(ratings, movies).collect()}
     assert got == want
+
+
+def test_movie_rating_quartiles_match_sorted_ranks(spark):
+    import math
+    import random
+
+    rng = random.Random(11)
+    stars = [x / 2 for x in range(0, 11)]
+    rows = [(1, rng.choice(stars)) for _ in range(97)]      # one heavy movie
+    rows += [(2, 3.0), (2, 3.0), (2, None)]                  # repeats and a null
+    rows += [(3, None)]                                      # only a null: no row
+    rows += [(4, 4.5)]                                       # a single rating
+    rows += [(5, 1.0), (5, 2.0), (5, 3.0), (5, 4.0)]         # even count
+    ratings = spark.createDataFrame(rows, "movieId bigint, rating double")
+    want = {}
+    for movie in {m for m, _ in rows}:
+        values = sorted(v for m, v in rows if m == movie and v is not None)
+        if values:
+            n = len(values)
+            want[movie] = (n, *[values[math.ceil(n * q) - 1] for q in (0.25, 0.5, 0.75)])
+    got = {x.movieId: (x.ratings, x.q1, x.median, x.q3)
+           for x in insights.movie_rating_quartiles(ratings).collect()}
+    assert got == want
