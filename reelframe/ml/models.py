@@ -99,6 +99,27 @@ def accuracy_table(predictions: DataFrame, features_label: str | None = None) ->
     return out
 
 
+def confusion_matrix(predictions: DataFrame, n_classes: int = NUM_CLASSES) -> DataFrame:
+    """Rows per (label, prediction) over every pair of the n_classes classes, zeros included.
+
+    ``share_of_label`` is the cell's share of its label's rows (the recall
+    on the diagonal), null for a label with no rows.  Predictions are
+    counted in one aggregate with partial results map-side; the grid of
+    class pairs comes from a generator, not a cross join, and holds
+    n_classes squared rows.
+    """
+    counts = predictions.groupBy("label", "prediction").agg(F.count(F.lit(1)).alias("movies"))
+    classes = F.transform(F.sequence(F.lit(0), F.lit(n_classes - 1)), lambda c: c.cast("double"))
+    grid = (predictions.sparkSession.range(1)
+            .select(F.explode(classes).alias("label"))
+            .select("label", F.explode(classes).alias("prediction")))
+    cells = grid.join(counts, ["label", "prediction"], "left").select(
+        "label", "prediction", F.coalesce(F.col("movies"), F.lit(0)).alias("movies"))
+    label_rows = F.sum("movies").over(Window.partitionBy("label"))
+    return cells.select("label", "prediction", "movies",
+                        (F.col("movies") / F.when(label_rows > 0, label_rows)).alias("share_of_label"))
+
+
 def majority_baseline(split_df: DataFrame) -> DataFrame:
     """Accuracy on the test rows of predicting the most common training label (ties to the smaller).
 

@@ -83,6 +83,11 @@ def mlp_test_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
     return models.accuracy_table(mlp_classifier(spark, base_dir), ", ".join(MODEL_FEATURES))
 
 
+def mlp_confusion_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Test movies per (true class, predicted class) for the seven-feature perceptron."""
+    return models.confusion_matrix(mlp_classifier(spark, base_dir))
+
+
 def majority_baseline_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
     """Test accuracy of always predicting the most common training label."""
     return models.majority_baseline(models.with_split(feature_table(spark, base_dir)))

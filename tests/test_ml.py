@@ -99,3 +99,18 @@ def test_perceptron_refits_identically(spark, planted):
         return models.scored(model, prepared.where("not is_train")).select("movieId", "prediction")
 
     assert predictions(a).exceptAll(predictions(b)).count() == 0
+
+
+def test_confusion_matrix_counts_every_cell(spark):
+    from collections import Counter
+
+    # Made-up predictions: class 3 never occurs as a label, class 1 is never predicted.
+    pairs = [(0.0, 0.0)] * 5 + [(0.0, 2.0)] * 2 + [(1.0, 0.0)] * 3 + [(2.0, 2.0)] * 4
+    predictions = spark.createDataFrame(pairs, "label double, prediction double")
+    got = {(r.label, r.prediction): (r.movies, r.share_of_label)
+           for r in models.confusion_matrix(predictions).collect()}
+    counts = Counter(pairs)
+    totals = Counter(label for label, _ in pairs)
+    want = {(float(a), float(b)): (counts[(a, b)], counts[(a, b)] / totals[a] if totals[a] else None)
+            for a in range(4) for b in range(4)}
+    assert got == want
