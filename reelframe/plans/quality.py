@@ -153,6 +153,23 @@ GROUP BY issue
 """
 
 
+def tag_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw spellings of each vocabulary tag term, to see which the exact-match tag flags miss."""
+    return quality.tag_variants(tables.tags(spark, base_dir))
+
+
+_FOLDED_TERMS = ", ".join("('" + " ".join(t.lower().split()).replace("'", "''") + "', '" + t.replace("'", "''") + "')"
+                          for t in TAG_TERMS)
+
+TAG_VARIANTS_SQL = f"""
+WITH v(folded, term) AS (VALUES {_FOLDED_TERMS})
+SELECT v.term, t.tag, count(*) AS rows, t.tag = v.term AS exact
+FROM tags t
+JOIN v ON lower(regexp_replace(regexp_replace(t.tag, '\\s+', ' ', 'g'), '^ | $', '', 'g')) = v.folded
+GROUP BY v.term, t.tag
+"""
+
+
 def merge_latest(table: DataFrame | None, batch: DataFrame, movies: DataFrame) -> DataFrame:
     """The latest-rating table after merging one batch of deliveries.
 
