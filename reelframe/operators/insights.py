@@ -147,6 +147,12 @@ def user_tag_concentration(tags: DataFrame, k: int = 20) -> DataFrame:
         (F.sum("tag_rows").over(running) / total).alias("cumulative_share"))
 
 
+def ratings_per_movie_year(ratings: DataFrame) -> DataFrame:
+    """Sum and count of non-null stars per (movieId, UTC rating year), combined map-side."""
+    return ratings.groupBy("movieId", utc_year("timestamp").alias("rating_year")).agg(
+        F.sum("rating").alias("stars"), F.count("rating").alias("ratings"))
+
+
 def rating_time_drift(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Non-null ratings and their mean per (release year, UTC rating year) of catalog movies.
 
@@ -158,8 +164,7 @@ def rating_time_drift(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     movieIds missing from the catalog have no release year and are left out.
     Means are sums over counts, exact for half-step stars.
     """
-    per_movie_year = ratings.groupBy("movieId", utc_year("timestamp").alias("rating_year")).agg(
-        F.sum("rating").alias("stars"), F.count("rating").alias("ratings"))
+    per_movie_year = ratings_per_movie_year(ratings)
     years = movies.select("movieId", release_year("title").alias("release_year"))
     cells = (per_movie_year.join(years, "movieId", "inner")
              .groupBy("release_year", "rating_year")
@@ -191,3 +196,18 @@ def movie_rating_quartiles(ratings: DataFrame) -> DataFrame:
     return running.groupBy("movieId").agg(
         F.first("n").alias("ratings"), lower_quantile(1, 4).alias("q1"),
         lower_quantile(1, 2).alias("median"), lower_quantile(3, 4).alias("q3"))
+
+
+def genre_rating_drift(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Non-null ratings and their mean per (genre token, UTC rating year) of catalog movies.
+
+    A movie counts once under each of its distinct genre tokens.  Ratings
+    are reduced to one row per (movieId, rating year) before they meet the
+    movie's tokens, so the join and the regrouping never see single
+    ratings, and the most rated movie adds one row per year and token.
+    """
+    cells = (ratings_per_movie_year(ratings).join(distinct_movie_tokens(movies), "movieId", "inner")
+             .groupBy("genre", "rating_year")
+             .agg(F.sum("stars").alias("stars"), F.sum("ratings").alias("ratings")))
+    return cells.select("genre", "rating_year", "ratings",
+                        (F.col("stars") / F.when(F.col("ratings") > 0, F.col("ratings"))).alias("mean_rating"))

@@ -139,6 +139,21 @@ GROUP BY 1, 2
 """
 
 
+def genre_rating_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean stars per genre and rating year, to see whether genres gain or lose favour over time."""
+    return insights.genre_rating_drift(tables.ratings(spark, base_dir), tables.movies(spark, base_dir))
+
+
+GENRE_RATING_DRIFT_SQL = """
+WITH g AS (SELECT movieId, unnest(list_distinct(string_split(genres, '|'))) AS genre
+           FROM movies WHERE genres IS NOT NULL)
+SELECT g.genre, CAST(year(r.timestamp) AS INTEGER) AS rating_year,
+       count(r.rating) AS ratings, avg(r.rating) AS mean_rating
+FROM ratings r JOIN g ON g.movieId = r.movieId
+GROUP BY 1, 2
+"""
+
+
 def movie_rating_quartiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact quartiles of each rated movie's stars, beside the approximate median sketch."""
     return insights.movie_rating_quartiles(tables.ratings(spark, base_dir))

@@ -106,3 +106,21 @@ def test_movie_rating_quartiles_match_sorted_ranks(spark):
     got = {x.movieId: (x.ratings, x.q1, x.median, x.q3)
            for x in insights.movie_rating_quartiles(ratings).collect()}
     assert got == want
+
+
+def test_genre_rating_drift_counts_each_distinct_token_once(spark):
+    import datetime as dt
+
+    utc = dt.timezone.utc
+    movies = spark.createDataFrame([(1, "Drama|Drama|War"), (2, "Drama"), (3, None), (4, "")],
+                                   "movieId bigint, genres string")
+    ratings = spark.createDataFrame(
+        [(1, 1, 4.0, dt.datetime(2001, 5, 1, tzinfo=utc)), (2, 1, None, dt.datetime(2001, 6, 1, tzinfo=utc)),
+         (3, 2, 2.0, dt.datetime(2001, 12, 31, 23, 0, tzinfo=utc)), (4, 2, 3.0, dt.datetime(2002, 1, 1, tzinfo=utc)),
+         (5, 3, 5.0, dt.datetime(2001, 1, 1, tzinfo=utc)), (6, 4, 1.0, dt.datetime(2001, 1, 1, tzinfo=utc)),
+         (7, 9, 1.0, dt.datetime(2001, 1, 1, tzinfo=utc))],
+        "userId bigint, movieId bigint, rating double, timestamp timestamp")
+    got = {(x.genre, x.rating_year): (x.ratings, x.mean_rating)
+           for x in insights.genre_rating_drift(ratings, movies).collect()}
+    assert got == {("Drama", 2001): (2, 3.0), ("War", 2001): (1, 4.0), ("Drama", 2002): (1, 3.0),
+                   ("", 2001): (1, 1.0)}
