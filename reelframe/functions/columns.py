@@ -71,6 +71,12 @@ def release_year(title) -> Column:
     return F.when(year != "", year.cast("int"))
 
 
+def utc_month_start(ts) -> Column:
+    """First instant (UTC) of the calendar month of a timestamp, whatever the session time zone."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(col(ts)) / 86400).cast("int"))
+    return F.timestamp_seconds(F.unix_date(F.trunc(day, "month")).cast("bigint") * 86400)
+
+
 def utc_year(ts) -> Column:
     """Calendar year (UTC) of a timestamp, whatever the session time zone."""
     return F.year(F.date_from_unix_date(F.floor(F.unix_seconds(col(ts)) / 86400).cast("int")))

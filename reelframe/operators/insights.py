@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelframe.functions.columns import release_year, split_literal, utc_year
+from reelframe.functions.columns import release_year, split_literal, utc_month_start, utc_year
 from reelframe.functions.vocab import GENRE_COLUMNS, TAG_COLUMNS
 from reelframe.operators.explore import top_k_lookup
 from reelframe.operators.labeling import rating_stats, thresholds
@@ -211,3 +211,17 @@ def genre_rating_drift(ratings: DataFrame, movies: DataFrame) -> DataFrame:
              .agg(F.sum("stars").alias("stars"), F.sum("ratings").alias("ratings")))
     return cells.select("genre", "rating_year", "ratings",
                         (F.col("stars") / F.when(F.col("ratings") > 0, F.col("ratings"))).alias("mean_rating"))
+
+
+def tag_adoption_by_month(tags: DataFrame) -> DataFrame:
+    """Tag rows, distinct tagging users and distinct tagged movies per UTC calendar month.
+
+    The two exact distinct counts are planned as one expanded aggregate:
+    rows are first grouped by (month, user) and (month, movie), which
+    spreads a busy month over many tasks, and only those partial groups
+    are combined per month.
+    """
+    return tags.groupBy(utc_month_start("timestamp").alias("month_start")).agg(
+        F.count(F.lit(1)).alias("tag_rows"),
+        F.count_distinct("userId").alias("users"),
+        F.count_distinct("movieId").alias("movies"))

@@ -154,6 +154,18 @@ GROUP BY 1, 2
 """
 
 
+def tag_adoption_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much tagging happens each month, and how many users and movies it reaches."""
+    return insights.tag_adoption_by_month(tables.tags(spark, base_dir))
+
+
+TAG_ADOPTION_BY_MONTH_SQL = """
+SELECT date_trunc('month', timestamp) AS month_start, count(*) AS tag_rows,
+       count(DISTINCT userId) AS users, count(DISTINCT movieId) AS movies
+FROM tags GROUP BY 1
+"""
+
+
 def movie_rating_quartiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact quartiles of each rated movie's stars, beside the approximate median sketch."""
     return insights.movie_rating_quartiles(tables.ratings(spark, base_dir))

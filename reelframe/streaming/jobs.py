@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from reelframe.functions.columns import valid_rating
+from reelframe.functions.columns import utc_month_start, valid_rating
 from reelframe.functions.vocab import GENRE_COLUMNS, TAG_COLUMNS
 from reelframe.operators import explore, features, labeling, quality
 from reelframe.operators.merge import replace_rows
@@ -115,12 +115,6 @@ def run_most_tagged(spark: SparkSession, source: str, movies: DataFrame, output:
                   checkpoint, "update", available_now, "most_tagged")
 
 
-def utc_month_start(ts) -> F.Column:
-    """First instant (UTC) of the calendar month of a timestamp, whatever the session time zone."""
-    day = F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
-    return F.timestamp_seconds(F.unix_date(F.trunc(day, "month")).cast("bigint") * 86400)
-
-
 def run_monthly_rating_counts(spark: SparkSession, source: str, output: str, checkpoint: str,
                               files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
     """Keeps ratings per UTC calendar month (rows, mean of non-null stars) at ``output``.

@@ -124,3 +124,17 @@ def test_genre_rating_drift_counts_each_distinct_token_once(spark):
            for x in insights.genre_rating_drift(ratings, movies).collect()}
     assert got == {("Drama", 2001): (2, 3.0), ("War", 2001): (1, 4.0), ("Drama", 2002): (1, 3.0),
                    ("", 2001): (1, 1.0)}
+
+
+def test_tag_adoption_by_month_counts_distinct_users_and_movies(spark):
+    import datetime as dt
+
+    utc = dt.timezone.utc
+    rows = [(1, 10, "a", dt.datetime(2005, 1, 31, 23, 59, 59, tzinfo=utc)),
+            (1, 10, "a", dt.datetime(2005, 1, 2, tzinfo=utc)),        # repeat of user and movie
+            (2, 11, None, dt.datetime(2005, 1, 3, tzinfo=utc)),
+            (2, 10, "b", dt.datetime(2005, 2, 1, 0, 0, 0, tzinfo=utc))]
+    tags = spark.createDataFrame(rows, "userId bigint, movieId bigint, tag string, timestamp timestamp")
+    got = {x.month_start.month: (x.tag_rows, x.users, x.movies)
+           for x in insights.tag_adoption_by_month(tags).collect()}
+    assert got == {1: (3, 2, 2), 2: (1, 1, 1)}
