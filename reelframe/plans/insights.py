@@ -166,6 +166,23 @@ FROM tags GROUP BY 1
 """
 
 
+def user_genre_affinity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which genres each user rates above their own average, for profiling taste without a model."""
+    return insights.user_genre_affinity(tables.ratings(spark, base_dir), tables.movies(spark, base_dir))
+
+
+USER_GENRE_AFFINITY_SQL = """
+WITH um AS (SELECT userId, movieId, avg(rating) AS m FROM ratings WHERE rating IS NOT NULL GROUP BY 1, 2),
+     u AS (SELECT userId, avg(rating) AS mu FROM ratings WHERE rating IS NOT NULL GROUP BY 1),
+     g AS (SELECT movieId, unnest(list_distinct(string_split(genres, '|'))) AS genre
+           FROM movies WHERE genres IS NOT NULL)
+SELECT um.userId, g.genre, count(*) AS rated_movies, count(*) FILTER (WHERE um.m > u.mu) AS liked_movies,
+       count(*) FILTER (WHERE um.m > u.mu) / count(*) AS liked_share
+FROM um JOIN u ON u.userId = um.userId JOIN g ON g.movieId = um.movieId
+GROUP BY um.userId, g.genre
+"""
+
+
 def movie_rating_quartiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact quartiles of each rated movie's stars, beside the approximate median sketch."""
     return insights.movie_rating_quartiles(tables.ratings(spark, base_dir))

@@ -138,3 +138,30 @@ def test_tag_adoption_by_month_counts_distinct_users_and_movies(spark):
     got = {x.month_start.month: (x.tag_rows, x.users, x.movies)
            for x in insights.tag_adoption_by_month(tags).collect()}
     assert got == {1: (3, 2, 2), 2: (1, 1, 1)}
+
+
+def test_user_genre_affinity_matches_brute_force(spark):
+    from collections import defaultdict
+
+    movies_rows = [(1, "Drama|War"), (2, "Drama"), (3, "Comedy|Drama|Comedy"), (4, None)]
+    ratings_rows = [(1, 1, 5.0), (1, 1, 3.0), (1, 2, 2.0), (1, 3, 4.0), (1, 4, 5.0), (1, 9, 1.0),
+                    (2, 1, None), (2, 2, 3.0), (2, 3, 3.0),        # equal to the mean is not liked
+                    (3, 1, None)]                                  # only a null: no rows
+    movies = spark.createDataFrame(movies_rows, "movieId bigint, genres string")
+    ratings = spark.createDataFrame(ratings_rows, "userId bigint, movieId bigint, rating double")
+    tokens = {m: set(g.split("|")) for m, g in movies_rows if g is not None}
+    per_pair, per_user = defaultdict(list), defaultdict(list)
+    for user, movie, stars in ratings_rows:
+        if stars is not None:
+            per_pair[(user, movie)].append(stars)
+            per_user[user].append(stars)
+    cells = defaultdict(lambda: [0, 0])
+    for (user, movie), values in per_pair.items():
+        liked = sum(values) / len(values) > sum(per_user[user]) / len(per_user[user])
+        for genre in tokens.get(movie, ()):
+            cells[(user, genre)][0] += 1
+            cells[(user, genre)][1] += int(liked)
+    want = {k: (r, l, l / r) for k, (r, l) in cells.items()}
+    got = {(x.userId, x.genre): (x.rated_movies, x.liked_movies, x.liked_share)
+           for x in insights.user_genre_affinity(ratings, movies).collect()}
+    assert got == want
