@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from reelframe.plans import exploration, featurize, insights, quality
+from reelframe.plans import catalog_feed, exploration, featurize, insights, quality
 
 BANNED = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
@@ -19,6 +19,9 @@ def _plan(df) -> str:
     featurize.feature_table, featurize.quadrant_labels, featurize.tag_multi_hot, insights.tag_label_lift,
     insights.genre_cooccurrence, insights.top_rated_movies, quality.orphan_movie_keys,
     quality.repeated_rows_report, exploration.most_tagged_movies, exploration.explore_catalog,
+    insights.rating_time_drift, insights.genre_rating_drift, insights.movie_rating_quartiles,
+    insights.tag_adoption_by_month, insights.user_genre_affinity, quality.tag_variants,
+    catalog_feed.catalog_feed_history,
 ], ids=lambda f: f.__name__)
 def test_no_cartesian_or_python(spark, sf0001, fn):
     plan = _plan(fn(spark, sf0001))
@@ -39,3 +42,9 @@ def test_top_k_is_not_a_global_sort(spark, sf0001):
 def test_movie_count_reads_no_columns(spark, sf0001):
     plan = _plan(exploration.movie_count(spark, sf0001))
     assert "ReadSchema: struct<>" in plan
+
+
+def test_drift_scan_reads_three_rating_columns(spark, sf0001):
+    plan = _plan(insights.rating_time_drift(spark, sf0001))
+    schemas = set(re.findall(r"ReadSchema: (struct<[^>]*>)", plan))
+    assert "struct<movieId:bigint,rating:double,timestamp:timestamp>" in schemas
