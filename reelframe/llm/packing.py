@@ -199,7 +199,7 @@ class WordIds(dict):
     Texts with runs of spaces are encoded whole.
     """
 
-    LIMIT = 400_000
+    LIMIT = 200_000
     RUNS = re.compile(r" \s|\s ")
 
     def __init__(self, tokenizer_json: str):

@@ -29,9 +29,11 @@ from reelframe.sources.tables import load
 GRADES = 3
 BITS = 20
 # The model is fitted on at most this many rated documents, chosen by a hash of their id.
-MAX_RATED = 12_000
+MAX_RATED = 8_000
 # Features of fewer rated documents have no weight: they would only retell those documents.
 MIN_TEXTS = 4
+# Texts whose features are held at once.
+SLICE = 250
 KEEP_PROBABILITY = 0.5
 
 
@@ -104,14 +106,16 @@ class OrdinalModel:
 
     def tails(self, texts) -> np.ndarray:
         """P(grade >= k) for each text and k = 1, 2, ..."""
-        texts = list(texts)
-        owner, feature = features(texts)
-        score = np.bincount(owner, self.weights[feature], len(texts))
-        return _sigmoid(score[:, None] - self.thresholds)
+        texts, score = list(texts), []
+        for at in range(0, len(texts), SLICE):
+            part = texts[at:at + SLICE]
+            owner, feature = features(part)
+            score.append(np.bincount(owner, self.weights[feature], len(part)))
+        return _sigmoid(np.concatenate([np.zeros(0), *score])[:, None] - self.thresholds)
 
 
 def _part(texts: list, start: int) -> tuple[np.ndarray, np.ndarray]:
-    owner, feature = features(texts[start:start + 500])
+    owner, feature = features(texts[start:start + SLICE])
     return (owner + start).astype(np.int32), feature.astype(np.int32)
 
 
@@ -119,16 +123,18 @@ def fit(texts, grades: np.ndarray, passes: int = 30, rate: float = 0.1, penalty:
         seed: int = 7) -> OrdinalModel:
     """Fit by AdaGrad over mini-batches, with an L1 penalty that leaves chance features at zero."""
     texts, grades = list(texts), np.asarray(grades)
-    owner, feature = (np.concatenate(x) for x in zip(*(_part(texts, i) for i in range(0, len(texts), 500))))
+    count = len(texts)
+    owner, feature = (np.concatenate(x) for x in zip(*(_part(texts, i) for i in range(0, len(texts), SLICE))))
     shared = (np.bincount(feature, minlength=1 << BITS) >= MIN_TEXTS)[feature]
     owner, feature = owner[shared], feature[shared]
-    cut = np.searchsorted(owner, np.arange(len(texts) + 1))
+    del texts, shared
+    cut = np.searchsorted(owner, np.arange(count + 1))
     weights, seen = np.zeros(1 << BITS), np.full(1 << BITS, 1e-6)
     thresholds, seen_t = np.arange(GRADES - 1) - (GRADES - 1.0), np.full(GRADES - 1, 1e-6)
     rng = np.random.default_rng(seed)
-    size = max(16, min(256, len(texts) // 20))
+    size = max(16, min(256, count // 20))
     for _ in range(passes):
-        order = rng.permutation(len(texts))
+        order = rng.permutation(count)
         for at in range(0, len(order), size):
             batch = order[at:at + size]
             lengths = cut[batch + 1] - cut[batch]
@@ -178,7 +184,7 @@ def graded(docs: DataFrame, labels: DataFrame) -> DataFrame:
     if sample.empty:
         return docs.select(*columns, F.lit(None).cast("double").alias("expected_grade"),
                            F.lit(None).cast("double").alias("good_probability"), F.lit(True).alias("keep"))
-    model = docs.sparkSession.sparkContext.broadcast(fit(sample.text, sample.grade.to_numpy()))
+    model = docs.sparkSession.sparkContext.broadcast(fit(sample.pop("text"), sample.grade.to_numpy()))
 
     @F.pandas_udf("expected_grade double, good_probability double")
     def grade(text: pd.Series) -> pd.DataFrame:

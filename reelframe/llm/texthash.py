@@ -14,7 +14,7 @@ import numpy as np
 
 # Texts are handled in blocks of about this many bytes, so that memory
 # follows the longest text and not the number of rows in a batch.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 
 
 def _fold_table() -> np.ndarray:
