@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelframe.llm.packing import WordIds, default_tokenizer
+from reelframe.llm.packing import default_tokenizer, word_ids
 from reelframe.llm.storage import saved
 from reelframe.sources.tables import load
 
@@ -44,7 +44,7 @@ def ngrams(tokens: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
 
 def _blocked(tokenizer):
     def block(batches):
-        encoder, made = WordIds(tokenizer.value), 0
+        encoder, made = word_ids(tokenizer.value), 0
         rows: list[tuple] = []
         size = 0
 

@@ -18,11 +18,13 @@ pieces of each length and looks their places up.
 
 from __future__ import annotations
 
+import json
 import os
-import re
+import struct
 from bisect import bisect_left, insort
 from collections import defaultdict
 from dataclasses import dataclass, field
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -191,38 +193,76 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             .select("row.*", "place.*"))
 
 
+# How the byte-level vocabulary cuts text into pieces before merging.
+PIECE_PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+
+
+def _byte_ranks(vocabulary: dict[str, int]) -> dict[bytes, int]:
+    """The vocabulary by bytes; byte-level files write bytes without a visible character as 256, 257, ..."""
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(256) if b not in visible]
+    byte = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    return {bytes(byte[c] for c in token): i for token, i in vocabulary.items()}
+
+
 class WordIds(dict):
-    """Token ids of texts, word by word.
+    """Token ids of texts under a byte-level BPE vocabulary, as ``tokenizers`` gives them.
 
-    The tokenizer's pieces never cross from a word into the single space
-    before the next, so each spaced word is encoded once and remembered.
-    Texts with runs of spaces are encoded whole.
+    Pieces never cross from a word into the single space before the next, so
+    each spaced word is encoded once and remembered.  A word next to other
+    white space maps to None, and its text is encoded whole.  Texts that
+    hold the string of a special token are left to ``tokenizers``.
     """
 
-    LIMIT = 200_000
-    RUNS = re.compile(r" \s|\s ")
+    LIMIT = 400_000
 
     def __init__(self, tokenizer_json: str):
-        from tokenizers import Tokenizer
+        import tiktoken
 
         super().__init__()
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        facts = json.loads(tokenizer_json)
+        self.special = [t["content"] for t in facts["added_tokens"]]
+        self.source, self.tokenizer = tokenizer_json, None
+        vocabulary = {t: i for t, i in facts["model"]["vocab"].items() if t not in self.special}
+        self.ids = tiktoken.Encoding("words", pat_str=PIECE_PATTERN, mergeable_ranks=_byte_ranks(vocabulary),
+                                     special_tokens={}).encode_ordinary
+
+    def exact(self):
+        from tokenizers import Tokenizer
+
+        if self.tokenizer is None:
+            self.tokenizer = Tokenizer.from_str(self.source)
+        return self.tokenizer
+
+    def __missing__(self, word: str) -> bytes | None:
+        found = None if not word or word[0].isspace() or word[-1].isspace() else self._packed(" " + word)
+        self[word] = found
+        return found
+
+    def _packed(self, text: str) -> bytes:
+        ids = self.ids(text)
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        split = [None if self.RUNS.search(t) or t[:1] == " " or t[-1:] == " " else t.replace(" ", "\0 ").split("\0")
-                 if "\0" not in t else None for t in texts]
         if len(self) > self.LIMIT:
             self.clear()
-        new = list({w for words in split if words for w in words}.difference(self))
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
-            self.update(zip(part, (np.array(x.ids, "<u4").tobytes() for x in self._ids(part))))
-        whole = iter(self._ids([t for t, words in zip(texts, split) if words is None]))
-        return [np.array(next(whole).ids, "<u4") if words is None else
-                np.frombuffer(b"".join(map(self.__getitem__, words)), "<u4") for words in split]
+        return [np.frombuffer(self._encoded(t), "<u4") for t in texts]
+
+    def _encoded(self, text: str) -> bytes:
+        if any(s in text for s in self.special):
+            return np.array(self.exact().encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        first, *words = text.split(" ")
+        if words and first[-1:].strip():
+            parts = list(map(self.__getitem__, words))
+            if None not in parts:
+                return self._packed(first) + b"".join(parts)
+        return self._packed(text)
+
 
-    def _ids(self, texts: list[str]):
-        return self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+@lru_cache(maxsize=1)
+def word_ids(tokenizer_json: str) -> WordIds:
+    """The encoder of this process; later tasks go on with the words it knows."""
+    return WordIds(tokenizer_json)
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
@@ -237,12 +277,12 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY)
         tokenizer = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def cut(batches):
-        encoder = WordIds(tokenizer.value)
+        encoder = word_ids(tokenizer.value)
         for pdf in batches:
             texts, at = pdf.text.fillna("").tolist(), 0
             while at < len(texts):
                 end, size = at, 0
-                while end < len(texts) and (size < 1 << 21 or end == at):
+                while end < len(texts) and (size < 1 << 20 or end == at):
                     size, end = size + len(texts[end]), end + 1
                 rows = []
                 for doc_id, ids in zip(pdf.doc_id.iloc[at:end], encoder.encode(texts[at:end])):
