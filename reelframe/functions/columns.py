@@ -88,11 +88,11 @@ def valid_rating(rating) -> Column:
 
 
 def round_half_up(numerator, denominator, scale: int = 2, factor: int = 100) -> Column:
-    """factor * numerator / denominator rounded half up, computed in decimal.
+    """factor * numerator / denominator, for whole numbers, rounded half up once.
 
-    Decimal arithmetic keeps exact ties exact (1/32 gives 3.125, which
-    rounds to 3.13), which binary doubles cannot promise.
+    Whole-number division keeps ties exact (1/32 gives 3.125, which rounds
+    to 3.13), which binary doubles and repeated rounding cannot promise.
     """
-    num = (col(numerator).cast("decimal(38,0)") * F.lit(factor))
-    ratio = num / col(denominator).cast("decimal(38,0)")
-    return F.round(ratio, scale).cast("double")
+    twice = 2 * factor * 10 ** scale * col(numerator).cast("bigint") + col(denominator)
+    steps = F.call_function("div", twice, 2 * col(denominator).cast("bigint"))
+    return steps / F.lit(10 ** scale)

@@ -7,8 +7,6 @@ estimators; their fits are distributed over the training partitions.
 
 from __future__ import annotations
 
-import math
-
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassifier, RandomForestClassifier
@@ -23,9 +21,9 @@ from reelframe.functions.vocab import MODEL_FEATURES
 SEED = 1234
 TRAIN_BUCKETS = 80          # buckets 0..79 of 100 train, 80..99 test
 NUM_CLASSES = 4
-# Training rows per partition when a prepared split is laid out.  Small
-# sets train fastest in one task; large ones spread over more tasks.
-ROWS_PER_PARTITION = 200_000
+# Partitions of a prepared split.  Small sets train fastest in one; forests
+# draw their samples per partition, so the number is the caller's choice.
+PARTITIONS = 1
 
 
 def with_split(df: DataFrame, key: str = "movieId", seed: int = SEED,
@@ -62,23 +60,28 @@ def forest(num_trees: int = 10, seed: int = SEED, features: str = "features") ->
     return RandomForestClassifier(numTrees=num_trees, seed=seed, featuresCol=features, labelCol="label")
 
 
-def prepare(features_df: DataFrame, columns=MODEL_FEATURES, key: str = "movieId") -> DataFrame:
+def prepare(features_df: DataFrame, columns=MODEL_FEATURES, key: str = "movieId",
+            partitions: int = PARTITIONS) -> DataFrame:
     """The split feature table with only key, model columns, label and is_train, laid out and cached.
 
     The result is persisted (memory, then disk) because every fit reads it
-    once per iteration; partitions are sized to the row count.  Rows are
+    once per iteration; ``partitions`` suits the table's size.  Rows are
     placed by a hash of the key and sorted by it, so every fit sees the
     same rows in the same order and refits give the same model.
     """
     slim = with_split(features_df.select(key, *[F.col(f"`{c}`") for c in columns], "label"), key)
-    rows = slim.count()
-    parts = max(1, math.ceil(rows / ROWS_PER_PARTITION))
-    laid_out = slim.repartition(parts, key).sortWithinPartitions(key)
+    laid_out = slim.repartition(partitions, key).sortWithinPartitions(key)
     return laid_out.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def fit(train: DataFrame, columns, estimator) -> PipelineModel:
-    """Fits assembler and estimator on the training rows."""
+    """Fits assembler and estimator on the training rows.
+
+    The label's metadata names all classes, so a class that no training row
+    has still gets a probability.
+    """
+    classes = {"ml_attr": {"type": "nominal", "num_vals": NUM_CLASSES}}
+    train = train.withMetadata("label", classes)
     return Pipeline(stages=[assembler(columns), estimator]).fit(train)
 
 

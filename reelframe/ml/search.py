@@ -23,8 +23,6 @@ from reelframe.functions.vocab import MODEL_FEATURES
 from reelframe.ml import models
 
 RESULT_SCHEMA = "features string, n_features int, correct bigint, total bigint, accuracy double"
-# Refuse searches larger than this many subsets unless asked for.
-MAX_SUBSETS = 1023
 
 
 def subsets(features) -> list[tuple[str, ...]]:
@@ -51,8 +49,7 @@ def _score(prepared: DataFrame, columns, make_estimator) -> tuple:
 
 
 def subset_search(spark: SparkSession, features_df: DataFrame, candidates=MODEL_FEATURES,
-                  make_estimator=perceptron_for, parallelism: int | None = None,
-                  max_subsets: int = MAX_SUBSETS) -> DataFrame:
+                  make_estimator=perceptron_for, parallelism: int | None = None) -> DataFrame:
     """Held-out accuracy for every non-empty subset of ``candidates``.
 
     ``make_estimator(columns)`` returns the untrained estimator of a
@@ -61,8 +58,6 @@ def subset_search(spark: SparkSession, features_df: DataFrame, candidates=MODEL_
     default is twice the session's default parallelism, at most 32.
     """
     combos = subsets(candidates)
-    if len(combos) > max_subsets:
-        raise ValueError(f"{len(combos)} subsets exceed the limit of {max_subsets}")
     prepared = models.prepare(features_df, candidates)
     threads = parallelism or max(1, min(32, 2 * spark.sparkContext.defaultParallelism))
     try:

@@ -49,18 +49,20 @@ def upsert_catalog(catalog: DataFrame, feed_records: DataFrame) -> DataFrame:
     """Merges feed records into a catalog: the last record per movieId replaces or adds a row.
 
     Output: movieId, title, genres and source ('feed' when the values come
-    from a record, else 'catalog').  Rows without records are unchanged.
+    from a record, else 'catalog').  Rows without records are unchanged, and
+    keep the source they have from earlier merges.
     """
+    source = F.col("source") if "source" in catalog.columns else F.lit(None).cast("string")
     latest = last_record_per_key(feed_records, "movieId", "line_no", ["title", "genres"]).select(
         "movieId", F.col("title").alias("f_title"), F.col("genres").alias("f_genres"),
         F.lit(True).alias("from_feed"))
-    merged = catalog.select("movieId", "title", "genres").join(latest, "movieId", "full_outer")
+    merged = catalog.select("movieId", "title", "genres", source.alias("source")).join(latest, "movieId", "full_outer")
     fed = F.coalesce(F.col("from_feed"), F.lit(False))
     return merged.select(
         "movieId",
         F.when(fed, F.col("f_title")).otherwise(F.col("title")).alias("title"),
         F.when(fed, F.col("f_genres")).otherwise(F.col("genres")).alias("genres"),
-        F.when(fed, F.lit("feed")).otherwise(F.lit("catalog")).alias("source"))
+        F.when(fed, F.lit("feed")).otherwise(F.coalesce("source", F.lit("catalog"))).alias("source"))
 
 
 def replace_rows(table: DataFrame, changed: DataFrame, keys) -> DataFrame:

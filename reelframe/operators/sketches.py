@@ -1,7 +1,7 @@
 """Approximate aggregates with stated error bounds and bounded memory.
 
-* Distinct raters per movie: HyperLogLog++ (``approx_count_distinct``),
-  relative standard deviation 1%.
+* Distinct raters per movie: a HyperLogLog sketch of 2^12 registers at most,
+  relative standard deviation 1.6%; small counts are kept exactly.
 * Median rating per movie: Greenwald-Khanna quantile summaries
   (``percentile_approx``), rank error 1/accuracy.
 * Most applied tags: Misra-Gries frequent-item summaries.  Each task
@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct_per_key(df: DataFrame, key: str, value: str, name: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct ``value`` count per ``key`` with relative standard deviation ``rsd``."""
-    return df.groupBy(key).agg(F.approx_count_distinct(value, rsd).alias(name))
+def approx_distinct_per_key(df: DataFrame, key: str, value: str, name: str, log_registers: int = 12) -> DataFrame:
+    """Estimated distinct ``value`` count per ``key``; a sketch grows with its count up to 2^``log_registers``."""
+    return df.groupBy(key).agg(F.hll_sketch_estimate(F.hll_sketch_agg(value, F.lit(log_registers))).alias(name))
 
 
 def approx_median_per_key(df: DataFrame, key: str, value: str, name: str, accuracy: int = 1000) -> DataFrame:

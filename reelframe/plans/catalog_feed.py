@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from reelframe.operators.merge import record_history, upsert_catalog
 from reelframe.session import work_dir
 from reelframe.sources import feed, snapshots, tables
-from reelframe.sources.feed import _THREE_FIELDS, _WELL_QUOTED
 
 
 def catalog_feed_parse(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -37,18 +36,19 @@ def catalog_feed_history(spark: SparkSession, base_dir: str) -> DataFrame:
 def apply_feed(spark: SparkSession, catalog_root: str, feed_lines: DataFrame, quarantine: str) -> int:
     """Merges a feed into the newest catalog snapshot and writes the next snapshot.
 
-    Malformed lines go to ``quarantine`` (a new folder).  Returns the
-    version written.  Re-applying the same feed writes an identical
-    snapshot, since the last record per movieId wins either way.
+    Malformed lines go to the same version of ``quarantine``.  Returns the
+    version written.  A run that failed before its snapshot was committed
+    can be repeated: it writes the same version again.  Re-applying a feed
+    writes an identical snapshot, since the last record per movieId wins.
     """
     current = snapshots.latest_version(spark, catalog_root)
     if current is None:
         raise ValueError(f"no catalog snapshot under {catalog_root}")
     parsed = feed.parse_lines(feed_lines)
-    feed.rejects(parsed).write.mode("errorifexists").parquet(quarantine)
+    snapshots.write_version(feed.rejects(parsed), quarantine, current + 1, overwrite=True)
     catalog = snapshots.read_version(spark, catalog_root, current)
     merged = upsert_catalog(catalog, feed.records(parsed))
-    snapshots.write_version(merged, catalog_root, current + 1)
+    snapshots.write_version(merged, catalog_root, current + 1, overwrite=True)
     return current + 1
 
 
@@ -66,6 +66,11 @@ def catalog_feed_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     return snapshots.read_version(spark, f"{root}/table", version)
 
 
+# The same CSV grammar in the regular expressions that DuckDB knows.
+_FIELD = r'(?:"(?:[^"]|"")*"|[^,"][^,]*|)'
+_WELL_QUOTED = f"^{_FIELD}(?:,{_FIELD})*$"
+_THREE_FIELDS = f"^({_FIELD}),({_FIELD}),({_FIELD})$"
+
 _PARSED_CTE = f"""
 ex AS (
   SELECT line_no, line,

@@ -198,6 +198,8 @@ def write_feature_table(spark: SparkSession, base_dir: str, output: str, files:
     By default every task writes its own part file; ``files=1`` gives a
     single file, at the cost of one writer task for the whole table.
     """
+    if tables.exists(spark, output):
+        raise FileExistsError(f"{output} exists")
     csv_io.write_csv(feature_table(spark, base_dir), output, files=files)
     return output
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from reelframe.functions.vocab import MODEL_FEATURES
 from reelframe.ml import models, search
 from reelframe.plans.featurize import FEATURE_TABLE_SQL, feature_table, read_feature_table, write_feature_table
-from reelframe.session import RECOMMENDED_CONF, work_dir
+from reelframe.session import RECOMMENDED_CONF, materialize, work_dir
 
 # The small search: three features and short training.
 REDUCED_FEATURES = ("tCount", "Drama", "Comedy")
@@ -51,6 +51,14 @@ SELECT movieId, [{", ".join(f'CAST("{c}" AS DOUBLE)' for c in MODEL_FEATURES)}]
 """
 
 
+def _scored_once(model, prepared: DataFrame, rows: DataFrame, keep=("movieId",)) -> DataFrame:
+    """The predictions for ``rows``, saved so that the cached table can be released."""
+    try:
+        return materialize(models.scored(model, rows, keep=keep))
+    finally:
+        prepared.unpersist()
+
+
 def _fitted(spark: SparkSession, base_dir: str, estimator):
     prepared = models.prepare(feature_table(spark, base_dir))
     model = models.fit(prepared.where(F.col("is_train")), MODEL_FEATURES, estimator)
@@ -59,7 +67,7 @@ def _fitted(spark: SparkSession, base_dir: str, estimator):
 
 def _test_predictions(spark: SparkSession, base_dir: str, estimator) -> DataFrame:
     prepared, model = _fitted(spark, base_dir, estimator)
-    return models.scored(model, prepared.where(~F.col("is_train")))
+    return _scored_once(model, prepared, prepared.where(~F.col("is_train")))
 
 
 def mlp_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -75,7 +83,7 @@ def random_forest_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
 def batch_predict(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every feature-table row scored by the seven-feature perceptron fitted on the training rows."""
     prepared, model = _fitted(spark, base_dir, models.perceptron(len(MODEL_FEATURES)))
-    return models.scored(model, prepared, keep=("movieId", "is_train"))
+    return _scored_once(model, prepared, prepared, keep=("movieId", "is_train"))
 
 
 def mlp_test_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -25,6 +25,12 @@ QUOTING = {"quote": '"', "escape": '"'}
 # the unquoted empty field (which the parser reports as missing) is null.
 KEEP_EMPTY_STRINGS = {"nullValue": "\u0001"}
 
+MOVIES_CSV_SCHEMA = T.StructType([
+    T.StructField("movieId", T.LongType()),
+    T.StructField("title", T.StringType()),
+    T.StructField("genres", T.StringType()),
+])
+
 RATINGS_CSV_SCHEMA = T.StructType([
     T.StructField("userId", T.LongType()),
     T.StructField("movieId", T.LongType()),
@@ -61,6 +67,11 @@ def read_epoch_csv(spark: SparkSession, path: str, schema: T.StructType, time_co
     return df.withColumn(time_column, F.timestamp_seconds(F.col(time_column)))
 
 
+def read_movies_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A movie catalog CSV export (movieId, title, pipe-separated genres)."""
+    return read_csv(spark, path, schema=MOVIES_CSV_SCHEMA)
+
+
 def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
     """A ratings CSV export (userId, movieId, rating, epoch-second timestamp)."""
     return read_epoch_csv(spark, path, RATINGS_CSV_SCHEMA)

@@ -20,11 +20,12 @@ HEADER = "movieId,title,genres"
 
 # One CSV field: a quoted field (doubled quotes inside), an unquoted field
 # that does not start with a quote, or nothing.  The first character
-# decides the branch, so matching is linear in the line length.
-_QUOTED = r'"(?:[^"]|"")*"'
-FIELD = rf'(?:{_QUOTED}|[^,"][^,]*|)'
+# decides the branch, and possessive quantifiers never go back, so matching
+# takes linear time and constant stack for lines of any length.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+FIELD = rf'(?:{_QUOTED}|[^,"][^,]*+|)'
 # A line made only of such fields separated by commas.
-_WELL_QUOTED = rf"^{FIELD}(?:,{FIELD})*$"
+_WELL_QUOTED = rf"^{FIELD}(?:,{FIELD})*+$"
 # Exactly three fields, captured.
 _THREE_FIELDS = rf"^({FIELD}),({FIELD}),({FIELD})$"
 

@@ -94,3 +94,27 @@ def test_feed_history_marks_the_applied_record(spark):
     records = feed.records(feed.parse_lines(_feed(spark)))
     got = {x.line_no: x.replaced_by for x in record_history(records, "movieId", "line_no").collect()}
     assert got == {2: None, 10: 11, 11: None, 13: None}
+
+
+def test_very_long_lines_parse(spark):
+    """Made-up lines far longer than a stack could hold step by step."""
+    title = "long " * 40_000
+    lines = [(1, f'7,"{title}",Drama'), (2, "," * 100_000), (3, '"' + '""' * 50_000 + '",x,y')]
+    parsed = {r.line_no: r for r in feed.parse_lines(spark.createDataFrame(lines, "line_no long, line string")).collect()}
+    assert parsed[1].reason is None and parsed[1].title == title
+    assert parsed[2].reason == "field_count" and parsed[3].reason == "bad_id"
+
+
+def test_failed_merge_can_be_repeated_and_source_stays(spark, tmp_path):
+    """Made-up feeds: a half-written version is written again, and a later feed leaves earlier sources alone."""
+    from reelframe.plans.catalog_feed import apply_feed, seed_catalog
+
+    root, rejected = str(tmp_path / "catalog"), str(tmp_path / "rejected")
+    seed_catalog(spark.createDataFrame([(1, "A", "Drama"), (2, "B", "Drama")], "movieId long, title string, genres string"), root)
+    for folder in ("catalog/v=000000001", "rejected/v=000000001"):
+        (tmp_path / folder).mkdir(parents=True)
+    lines = "line_no long, line string"
+    assert apply_feed(spark, root, spark.createDataFrame([(1, "1,A2,Drama")], lines), rejected) == 1
+    assert apply_feed(spark, root, spark.createDataFrame([(1, "2,B2,Drama")], lines), rejected) == 2
+    rows = spark.read.parquet(root + "/v=000000002").collect()
+    assert {(r.movieId, r.title, r.source) for r in rows} == {(1, "A2", "feed"), (2, "B2", "feed")}

@@ -114,3 +114,16 @@ def test_confusion_matrix_counts_every_cell(spark):
     want = {(float(a), float(b)): (counts[(a, b)], counts[(a, b)] / totals[a] if totals[a] else None)
             for a in range(4) for b in range(4)}
     assert got == want
+
+
+def test_accuracy_is_rounded_once(spark):
+    from reelframe.functions.columns import round_half_up
+
+    rows = spark.createDataFrame([(1, 20001), (1, 32), (2, 3)], "correct long, total long")
+    assert [r[0] for r in rows.select(round_half_up("correct", "total")).collect()] == [0.0, 3.13, 66.67]
+
+
+def test_forest_gives_four_probabilities_without_class_three(spark):
+    rows = spark.createDataFrame([(i, float(i % 5), float(i % 3)) for i in range(60)], "movieId long, x double, label double")
+    scored = models.scored(models.fit(rows, ["x"], models.forest()), rows)
+    assert all(len(r.probability) == 4 for r in scored.collect())

@@ -43,3 +43,9 @@ def test_approx_distinct_and_median(spark):
     for m, x in med.items():
         vals = [r for mm, _, r in rows if mm == m]
         assert sum(v < x for v in vals) <= len(vals) * 0.51 and sum(v <= x for v in vals) >= len(vals) * 0.49
+
+
+def test_small_groups_stay_within_the_error_bound(spark):
+    rows = spark.range(20_000).selectExpr("id div 5 movieId", "id * 7919 userId")
+    counts = sketches.approx_distinct_per_key(rows, "movieId", "userId", "n").filter("n not between 4.25 and 5.75")
+    assert counts.count() == 0
