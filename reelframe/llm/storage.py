@@ -11,13 +11,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelframe.session import checkpoint_root
+
 
 def shared_path(spark: SparkSession, name: str) -> str:
     """A new path below the session's shared checkpoint folder."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder that the whole cluster shares")
-    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
