@@ -28,7 +28,8 @@ from reelframe.sources.tables import load
 
 ORDER = 2
 BACKOFF = 0.4
-BLOCK_CHARS = 1 << 23
+BLOCK_CHARS = 1 << 22
+SLICE_TOKENS = 1 << 17
 
 
 def ngrams(tokens: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
@@ -139,10 +140,18 @@ def language_model_scores(docs: DataFrame, tokenizer_path: str, order: int = ORD
         for row in texts.itertuples(index=False):
             tokens, owner = _unpacked(row)
             lengths = np.asarray(row.lengths, np.int64)
-            value = np.zeros(0) if not len(tokens) else backoff_scores(
-                tokens, owner, lengths, known.ngram.to_numpy(), known.total.to_numpy(), int(corpus), order)
-            out.append(pd.DataFrame({"doc_id": pd.array(row.doc_ids, "Int64"), "n_tokens": lengths,
-                                     "log_score": np.bincount(owner, value, len(lengths))}))
+            ends = np.concatenate((np.zeros(1, np.int64), np.cumsum(lengths)))
+            total, first = np.zeros(len(lengths)), 0
+            while first < len(lengths):
+                # Some documents at a time, so that memory follows the longest one.
+                last = max(first + 1, int(np.searchsorted(ends, ends[first] + SLICE_TOKENS, "right")) - 1)
+                part = slice(ends[first], ends[last])
+                if ends[last] > ends[first]:
+                    value = backoff_scores(tokens[part], owner[part] - first, lengths[first:last], known.ngram.to_numpy(),
+                                           known.total.to_numpy(), int(corpus), order)
+                    total[first:last] = np.bincount(owner[part] - first, value, last - first)
+                first = last
+            out.append(pd.DataFrame({"doc_id": pd.array(row.doc_ids, "Int64"), "n_tokens": lengths, "log_score": total}))
         return pd.concat(out) if out else pd.DataFrame({"doc_id": [], "n_tokens": [], "log_score": []})
 
     return (blocks.groupBy("block").cogroup(own.groupBy("block"))

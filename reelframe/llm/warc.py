@@ -63,9 +63,11 @@ def _typed(pages: DataFrame) -> DataFrame:
 
 def _sample(pages: DataFrame) -> list[bytes]:
     """Records for the dictionary: those of pages with the smallest hashes."""
+    place = F.xxhash64("page_id", "url")
+    last = pages.select(place.alias("place")).orderBy("place").limit(SAMPLE_RECORDS).agg(F.max("place")).first()[0]
     payload = F.substring(F.coalesce("html", F.lit("")), 1, SAMPLE_BYTES)
-    rows = (pages.select(F.col("page_id").cast("long"), "url", payload.alias("html"))
-            .orderBy(F.xxhash64("page_id", "url"), "html").limit(SAMPLE_RECORDS))
+    rows = (pages.filter(place <= F.lit(last)).limit(SAMPLE_RECORDS)
+            .select(F.col("page_id").cast("long"), "url", payload.alias("html")))
     return [_record(r) for r in _typed(rows).withColumn("refers_to", F.lit(None)).toLocalIterator()]
 
 
@@ -77,6 +79,17 @@ def train_dictionary(records: list[bytes]) -> bytes:
         return b""
 
 
+def _frame(packer: zstandard.ZstdCompressor, record: bytes) -> bytes:
+    """The record as one frame; as several where one would hold the bytes that end a line."""
+    end = FRAME_END.encode()
+    frame = packer.compress(record)
+    if end not in frame or len(record) < 2:
+        return frame
+    at = record.find(end)
+    cut = at + len(end) // 2 if at >= 0 else len(record) // 2
+    return _frame(packer, record[:cut]) + _frame(packer, record[cut:])
+
+
 def write_archives(pages: DataFrame, path: str) -> None:
     """Write a record for each row of ``pages`` (page_id, url, html), one archive for each partition.
 
@@ -94,7 +107,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
             yield pd.DataFrame({"frame": [DICTIONARY_MAGIC + len(data).to_bytes(4, "little") + data]})
         for pdf in batches:
             for at in range(0, len(pdf), 256):
-                yield pd.DataFrame({"frame": [packer.compress(_record(r)) for r in _rows(pdf.iloc[at:at + 256])]})
+                yield pd.DataFrame({"frame": [_frame(packer, _record(r)) for r in _rows(pdf.iloc[at:at + 256])]})
 
     (_typed(pages).mapInPandas(frames, "frame binary").select(F.col("frame").cast("string").alias("value"))
      .write.option("lineSep", FRAME_END).option("compression", "none").text(path))
@@ -135,7 +148,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         for pdf in batches:
             for at in range(0, len(pdf), 256):
                 frames = [bytes(x) for x in pdf.frame.iloc[at:at + 256]]
-                rows = [_read(unpackers[zstandard.get_frame_parameters(x).dict_id].decompress(x)) for x in frames]
+                rows = [_read(unpackers[zstandard.get_frame_parameters(x).dict_id]
+                              .stream_reader(x, read_across_frames=True).read()) for x in frames]
                 yield pd.DataFrame(rows, columns=COLUMNS).astype({"page_id": "Int64", "refers_to": "Int64"})
 
     return frames.filter(~is_dictionary).mapInPandas(
