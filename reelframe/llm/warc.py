@@ -72,11 +72,16 @@ def _sample(pages: DataFrame) -> list[bytes]:
 
 
 def train_dictionary(records: list[bytes]) -> bytes:
-    """A dictionary of the records; empty if they are too few or too short to train one."""
+    """A dictionary of the records; empty if they are too few or too short to train one.
+
+    Like every frame, it must not hold the bytes that end a line.
+    """
+    end = FRAME_END.encode()
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, records, level=LEVEL).as_bytes()
+        found = zstandard.train_dictionary(DICTIONARY_BYTES, [r for r in records if end not in r], level=LEVEL).as_bytes()
     except (zstandard.ZstdError, ValueError):
         return b""
+    return b"" if end in found else found
 
 
 def _frame(packer: zstandard.ZstdCompressor, record: bytes) -> bytes:
