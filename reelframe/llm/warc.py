@@ -58,7 +58,9 @@ def _typed(pages: DataFrame) -> DataFrame:
             .agg(F.max("page_id").alias("last"), F.count("*").alias("n")).filter("n > 1").drop("n"))
     revisit = F.col("page_id").isNull() | (F.col("page_id") < F.col("last"))
     typed = rows.join(last, "digest", "left").withColumn("refers_to", F.when(revisit, F.col("last"))).drop("last")
-    return typed.withColumn("payload", F.when(F.col("refers_to").isNull(), F.col("payload")).otherwise(F.lit(b"")))
+    # Ids go to the tasks as strings: a long column with nulls would arrive as floats.
+    return (typed.withColumn("payload", F.when(F.col("refers_to").isNull(), F.col("payload")).otherwise(F.lit(b"")))
+            .withColumns({c: F.col(c).cast("string") for c in ("page_id", "refers_to")}))
 
 
 def _sample(pages: DataFrame) -> list[bytes]:
