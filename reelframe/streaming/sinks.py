@@ -4,7 +4,7 @@ A keyed sink keeps a table as numbered snapshots (see
 ``reelframe.sources.snapshots``).  Micro-batch ``b`` writes version
 ``b + 1``: the previous version with the batch's rows replacing those of
 the same keys.  A batch replayed after a restart finds its version
-already committed and changes nothing, so together with the stream's
+already committed and leaves it as it is, so together with the stream's
 offset checkpoint every row is applied exactly once.
 
 An append sink writes each micro-batch to its own ``batch=<b>`` folder,
@@ -36,7 +36,10 @@ def keyed_snapshot_sink(root: str, keys, merge: Callable[[DataFrame, DataFrame],
         spark = batch.sparkSession
         version = batch_id + 1
         committed = snapshots.committed_versions(spark, root)
-        if version not in committed:
+        if version in committed:
+            # The stream's state is not committed yet: the batch must run, though its rows are in the table.
+            batch.write.format("noop").mode("overwrite").save()
+        else:
             earlier = [v for v in committed if v < version]
             # The merge reads the batch twice (its keys and its rows); keep
             # it so the micro-batch plan, state update included, runs once.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from reelframe.operators import explore, features, labeling, quality
@@ -46,6 +47,96 @@ def test_rating_stats_and_labels_survive_restart(spark, tmp_path):
     assert _same(snapshots.read_latest(spark, f"{out}/labels"), labeling.quadrant_labels(ratings))
 
 
+def _forget_last_commit(checkpoint):
+    """Leaves the checkpoint as a crash between the last table write and the stream's own commit would."""
+    commits = [p for p in (checkpoint / "commits").iterdir() if p.name.isdigit()]
+    last = max(commits, key=lambda p: int(p.name))
+    last.unlink()
+    (last.parent / f".{last.name}.crc").unlink(missing_ok=True)
+
+
+RATING_JOBS = {
+    "rating_stats": lambda spark, src, out, ck: jobs.run_rating_stats(spark, src, out, ck),
+    "quadrant_labels": lambda spark, src, out, ck: jobs.run_quadrant_labels(spark, src, out, ck),
+    "monthly_rating_counts": lambda spark, src, out, ck: jobs.run_monthly_rating_counts(spark, src, out, ck),
+    "ratings_quarantine": lambda spark, src, out, ck: jobs.run_ratings_quarantine(spark, src, fx.movies(spark), out, ck),
+    "ratings_latest": lambda spark, src, out, ck: jobs.run_ratings_latest(spark, src, fx.movies(spark), out, ck),
+}
+
+
+@pytest.mark.parametrize("name", RATING_JOBS)
+def test_rating_streams_survive_a_stop_and_a_crash(spark, tmp_path, name):
+    ratings = _more_ratings(spark)
+    src, out, checkpoint = str(tmp_path / "src"), str(tmp_path / "out"), tmp_path / "ck"
+    _deliver(ratings.where("userId % 2 = 0"), src, 1)
+    RATING_JOBS[name](spark, src, out, str(checkpoint))
+    _forget_last_commit(checkpoint)
+    _deliver(ratings.where("userId % 2 = 1"), src, 1)
+    RATING_JOBS[name](spark, src, out, str(checkpoint))
+    if name == "ratings_quarantine":
+        assert _same(spark.read.parquet(f"{out}/quarantine").drop("batch"), quality.ratings_quarantine(ratings, fx.movies(spark)))
+        return
+    want = {
+        "rating_stats": lambda: labeling.rating_stats(ratings),
+        "quadrant_labels": lambda: labeling.quadrant_labels(ratings),
+        "monthly_rating_counts": lambda: ratings.groupBy(jobs.utc_month_start(F.col("timestamp")).alias("month_start")).agg(
+            F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("avg_rating")),
+        "ratings_latest": lambda: quality.ratings_latest(ratings, fx.movies(spark)).drop("versions"),
+    }[name]()
+    assert _same(snapshots.read_latest(spark, f"{out}/labels" if name == "quadrant_labels" else out), want)
+
+
+TAG_JOBS = {
+    "tag_sets": lambda spark, src, out, ck: jobs.run_tag_sets(spark, src, out, ck),
+    "most_tagged": lambda spark, src, out, ck: jobs.run_most_tagged(spark, src, fx.movies(spark), out, ck),
+}
+
+
+@pytest.mark.parametrize("name", TAG_JOBS)
+def test_tag_streams_survive_a_stop_and_a_crash(spark, tmp_path, name):
+    tags = fx.tags(spark)
+    src, out, checkpoint = str(tmp_path / "src"), str(tmp_path / "out"), tmp_path / "ck"
+    _deliver(tags.where("userId % 2 = 0"), src, 1)
+    TAG_JOBS[name](spark, src, out, str(checkpoint))
+    _forget_last_commit(checkpoint)
+    _deliver(tags.where("userId % 2 = 1"), src, 1)
+    TAG_JOBS[name](spark, src, out, str(checkpoint))
+    if name == "tag_sets":
+        assert _same(snapshots.read_latest(spark, out), features.movie_tag_sets(tags))
+    else:
+        assert _same(snapshots.read_latest(spark, f"{out}/top"), explore.most_tagged(tags, fx.movies(spark)))
+
+
+def test_feature_stream_survives_a_stop_and_a_crash(spark, tmp_path):
+    tags, ratings, movies = fx.tags(spark), _more_ratings(spark), fx.movies(spark)
+    t, r, out, checkpoint = str(tmp_path / "t"), str(tmp_path / "r"), str(tmp_path / "out"), tmp_path / "ck"
+    for part in (0, 1):
+        _deliver(tags.where(f"userId % 2 = {part}"), t, 1)
+        _deliver(ratings.where(f"userId % 2 = {part}"), r, 1)
+        jobs.run_feature_table(spark, t, r, movies, out, str(checkpoint))
+        if part == 0:
+            _forget_last_commit(checkpoint)
+    assert _same(snapshots.read_latest(spark, f"{out}/features"), features.feature_table(movies, tags, ratings))
+
+
+def test_catalog_stream_survives_a_stop_and_a_crash(spark, tmp_path):
+    from reelframe.operators.merge import upsert_catalog
+    from reelframe.sources import feed
+    from tests.test_feed import LINES
+
+    lines = spark.createDataFrame(LINES, "line_no bigint, line string")
+    src, out, checkpoint = str(tmp_path / "src"), str(tmp_path / "out"), tmp_path / "ck"
+    jobs.seed_feed_catalog(fx.movies(spark), f"{out}/catalog")
+    _deliver(lines.where("line_no <= 10"), src, 1)
+    jobs.run_catalog_upsert(spark, src, out, str(checkpoint))
+    _forget_last_commit(checkpoint)
+    _deliver(lines.where("line_no > 10"), src, 1)
+    jobs.run_catalog_upsert(spark, src, out, str(checkpoint))
+    got = jobs.catalog_view(snapshots.read_latest(spark, f"{out}/catalog"))
+    assert _same(got, upsert_catalog(fx.movies(spark), feed.records(feed.parse_lines(lines))))
+    assert _same(spark.read.parquet(f"{out}/quarantine").drop("batch"), feed.rejects(feed.parse_lines(lines)))
+
+
 def test_tag_sets_and_most_tagged(spark, tmp_path):
     tags = fx.tags(spark)
     src = str(tmp_path / "tags")
