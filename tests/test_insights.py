@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from reelframe.functions.vocab import GENRE_COLUMNS, TAG_COLUMNS
 from reelframe.operators import insights
 
 from tests import fixture_tables as fx
@@ -52,6 +54,30 @@ def test_rating_histogram_keeps_nulls(spark):
     assert got[None] == 1 and got[1.5] == 3
 
 
+def test_user_rating_profiles(spark):
+    import datetime as dt
+
+    early, late = dt.datetime(2001, 1, 1), dt.datetime(2003, 5, 6)
+    rows = [(1, 10, 4.0, late), (1, 11, None, early), (1, 12, 3.0, late), (2, 10, None, early)]
+    ratings = spark.createDataFrame(rows, "userId bigint, movieId bigint, rating double, timestamp timestamp")
+    got = {tuple(x) for x in insights.user_rating_profiles(ratings).collect()}
+    assert got == {(1, 3, 2, 3.5, early, late), (2, 1, 0, None, early, early)}
+
+
+def test_labels_by_genre_and_by_tag(spark):
+    from reelframe.operators import features
+
+    table = features.feature_table(fx.movies(spark), fx.tags(spark), fx.ratings(spark)).select(
+        F.when(F.col("movieId") == 1, 0).otherwise(1).alias("label"), *GENRE_COLUMNS.values(), *TAG_COLUMNS.values())
+    # Movies 1, 2, 3, 4 and 7 have both tags and ratings; movie 1 gets label 0, the others label 1.
+    genres = {(x.genre, x.label): x.movies for x in insights.genre_label_distribution(table).collect()}
+    assert genres == {(GENRE_COLUMNS["Drama"], 0): 1, (GENRE_COLUMNS["Comedy"], 0): 1, (GENRE_COLUMNS["Crime"], 1): 1,
+                      (GENRE_COLUMNS["Sci-Fi"], 1): 1, (GENRE_COLUMNS["Action"], 1): 1}
+    lift = {(x.term, x.label): (x.movies, x.share, x.lift) for x in insights.tag_label_lift(table).collect()}
+    assert lift[(TAG_COLUMNS["funny"], 0)] == (1, 1.0, pytest.approx(5.0))
+    assert lift[(TAG_COLUMNS["quirky"], 1)] == (1, 1.0, pytest.approx(1.25))
+
+
 def test_rating_time_drift_matches_brute_force(spark):
     import datetime as dt
     from collections import defaultdict
