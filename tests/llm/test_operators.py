@@ -88,6 +88,22 @@ def test_repeated_passages_go_and_the_rest_stays(spark):
     assert repeated_passages.remove_repeated_passages(documents(spark, [])).count() == 0
 
 
+def test_repeated_runs_of_short_lines_go_whole(spark):
+    """Passages of 20-word lines go to their last line, whatever surrounds them, and the kept one stays whole."""
+    def lines(seed: int, *words: int) -> list[str]:
+        return [prose(1000 * seed + i, n) for i, n in enumerate(words)]
+
+    shared, ending, short = lines(1, 20, 20, 20, 20), lines(2, 60, 5), lines(3, 20, 20)
+    own = {i: lines(10 + i, 20, 9, 7, 20) for i in range(1, 21)}
+    docs = [(i, "\n".join([a, *shared, b, *ending, c, *short, d])) for i, (a, b, c, d) in own.items()]
+    copy = "\n\n".join(lines(4, 8, 20, 3, 15, 9, 30)) + "\n"
+    docs += [(30, copy), (31, copy), (32, "\n".join(shared[:1] * 9))]
+    rows = {r.doc_id: r for r in repeated_passages.remove_repeated_passages(documents(spark, docs)).collect()}
+    assert rows[1].text == docs[0][1] and rows[30].text == copy and rows[31].text == ""
+    assert all(rows[i].text.split("\n") == [*own[i][:3], *short, own[i][3]] and rows[i].removed_lines == 6 for i in range(2, 21))
+    assert rows[32].text == "\n".join(shared[:1] * 3)
+
+
 def test_benchmark_windows_are_found_exactly(spark):
     item = prose(7, 14)
     items = spark.createDataFrame([(10, item), (9, "Short ITEM"), (8, None), (7, "")], "item_id long, text string")
