@@ -9,8 +9,8 @@ to three fits exactly into a long.
 
 1. Documents are tokenised into blocks, saved once.
 2. Each block explodes into its distinct n-grams with their counts.
-3. Spark sums these into count tables, partitioned by the n-gram's hash, and
-   joins them back to the exploded n-grams.
+3. Spark sums these for each n-gram, in one shuffle by its hash: an n-gram has at
+   most one row for each block.  What occurs once in all has no other document.
 4. Each block meets the counts of its own n-grams and sums its documents' scores.
 """
 
@@ -19,14 +19,14 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelframe.llm.packing import default_tokenizer, word_ids
 from reelframe.llm.storage import saved
 from reelframe.sources.tables import load
 
-ORDER = 2
+ORDER = 3
 BACKOFF = 0.4
 BLOCK_CHARS = 1 << 22
 SLICE_TOKENS = 1 << 17
@@ -89,7 +89,9 @@ def _exploded(order: int):
 
 
 def _others(key: np.ndarray, owner: np.ndarray, known: np.ndarray, total: np.ndarray) -> np.ndarray:
-    """How often other documents hold the n-gram at each token."""
+    """How often other documents hold the n-gram at each token; never, if it is not among ``known``."""
+    if not len(known):
+        return np.zeros(len(key))
     order = np.lexsort((owner, key))
     new = np.ones(len(key), bool)
     new[1:] = (np.diff(key[order]) != 0) | (np.diff(owner[order]) != 0)
@@ -98,7 +100,7 @@ def _others(key: np.ndarray, owner: np.ndarray, known: np.ndarray, total: np.nda
     out = np.zeros(len(key))
     found = key[order][start]
     at = np.minimum(np.searchsorted(known, found), len(known) - 1)
-    out[order] = np.repeat(np.where(found < 0, 0, total[at] - own), own)
+    out[order] = np.repeat(np.where(known[at] == found, total[at] - own, 0), own)
     return out
 
 
@@ -131,8 +133,8 @@ def language_model_scores(docs: DataFrame, tokenizer_path: str, order: int = ORD
         _blocked(tokenizer), "block long, doc_ids array<long>, lengths array<long>, tokens binary"), "tokens")
     corpus = blocks.agg(F.sum(F.length("tokens") / 2)).first()[0] or 0
     exploded = blocks.mapInPandas(_exploded(order), "block long, ngram long, n long")
-    counts = exploded.groupBy("ngram").agg(F.sum("n").alias("total"))
-    own = exploded.select("block", "ngram").join(counts, "ngram")
+    counts = (exploded.withColumn("total", F.sum("n").over(Window.partitionBy("ngram"))).filter("total > 1")
+              .select("block", "ngram", "total"))
 
     def score(key, texts: pd.DataFrame, ngram_counts: pd.DataFrame) -> pd.DataFrame:
         known = ngram_counts.sort_values("ngram")
@@ -154,7 +156,7 @@ def language_model_scores(docs: DataFrame, tokenizer_path: str, order: int = ORD
             out.append(pd.DataFrame({"doc_id": pd.array(row.doc_ids, "Int64"), "n_tokens": lengths, "log_score": total}))
         return pd.concat(out) if out else pd.DataFrame({"doc_id": [], "n_tokens": [], "log_score": []})
 
-    return (blocks.groupBy("block").cogroup(own.groupBy("block"))
+    return (blocks.groupBy("block").cogroup(counts.groupBy("block"))
             .applyInPandas(score, "doc_id long, n_tokens long, log_score double"))
 
 

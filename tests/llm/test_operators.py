@@ -198,10 +198,19 @@ def test_scores_equal_a_direct_count(spark):
                 gram = tuple(w[k - n + 1:k + 1])
                 score = math.log(others[gram] / others[gram[:-1]]) if others[gram] else math.log(0.4) + score
             want[i] += score
-    got = language_model.language_model_scores(documents(spark, texts), packing.default_tokenizer(), order=3).collect()
+    got = language_model.language_model_scores(documents(spark, texts), packing.default_tokenizer()).collect()
     assert {r.doc_id: pytest.approx(r.log_score) for r in got} == want
 
 
+def test_scores_depend_on_more_than_the_token_before(spark):
+    """Both last texts have only known pairs of words; one of them has no known run of three."""
+    docs = documents(spark, [(i, t) for i, t in enumerate([" a b c", " a b c", " d b e", " d b e", " a b c", " a b e"])])
+    scores = {r.doc_id: r.log_score for r in language_model.language_model_scores(docs, packing.default_tokenizer()).collect()}
+    assert scores[4] > scores[5] + 0.5
+    alone = language_model.language_model_scores(documents(spark, [(1, " a b")]), packing.default_tokenizer()).collect()
+    assert alone[0].log_score == pytest.approx(math.log(0.5) + math.log(0.4 * 0.5))
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(4)
     x = np.repeat(rng.normal(size=(20, 8)), 40, 0) + rng.normal(size=(800, 8)) * 0.2
