@@ -3,10 +3,11 @@
 Menus, footers and notices are the parts of a page that its site repeats:
 
 1. Each page is parsed into elements, and each element's source is hashed.
-2. Spark counts, for each host, on how many pages a hash occurs.
-3. Elements that occur on many pages of their host are deleted with all that
-   they hold.  An article's prose is exempt: paragraphs and headings inside
-   <article> or <main> stay however often a site repeats them.
+2. Spark counts, for each host, with how many different articles a hash occurs.
+   Pages with equal text, menus and the like aside, are one article.
+3. Elements that occur with many articles of their host are deleted with all
+   that they hold.  An article's content is exempt: paragraphs, headings, lists
+   and tables inside <article> or <main> stay however often a site repeats them.
 4. What a site shows only once is recognised by its mark-up: navigation,
    forms, adverts, comments and the like, by element, role, class or id.
 
@@ -28,16 +29,15 @@ from pyspark.sql import functions as F
 from reelframe.llm.storage import saved
 from reelframe.sources.tables import load
 
-# An element is a template if so many of its host's pages have it, and this share of them.
-TEMPLATE_PAGES, TEMPLATE_SHARE = 5, 0.01
+# An element is a template if so many of its host's articles come with it, and this share of them.
+TEMPLATE_ARTICLES, TEMPLATE_SHARE = 5, 0.01
 BROADCAST_ROWS = 200_000
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
+PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol li dl dt dd table thead tbody tfoot tr".split())
 MAIN = frozenset(("article", "main"))
 BLOCK = PROSE | MAIN | frozenset(
-    "address body center dd details div dl dt fieldset figcaption figure html li ol section summary table tbody tfoot "
-    "thead tr ul".split())
+    "address body center details div fieldset figcaption figure html section summary".split())
 # Elements whose content is code or data, up to their own end tag.
 RAW = frozenset("script style title textarea noscript template iframe svg object canvas select".split())
 NOISE = frozenset("nav footer aside form menu dialog button head".split())
@@ -145,14 +145,13 @@ def _hash(html: str, element: Element) -> int:
     return xxhash.xxh3_64_intdigest(html[element.start:element.end].encode("utf-8", "replace")) - (1 << 63)
 
 
-def template_hashes(html: str) -> list[int]:
+def template_hashes(html: str, root: Element) -> list[int]:
     """Hashes of the page's elements that may be templates, the outermost only."""
-    return sorted({_hash(html, e) for e, may_go in _elements(parse(html)) if may_go})
+    return sorted({_hash(html, e) for e, may_go in _elements(root) if may_go})
 
 
-def extract(html: str, templates: frozenset[int]) -> str:
-    """The text of ``html`` without the elements whose hashes are in ``templates``."""
-    root = parse(html)
+def extract(html: str, root: Element, templates: frozenset[int] = frozenset()) -> str:
+    """The text of ``html``, parsed as ``root``, without the elements whose hashes are in ``templates``."""
     gone = {id(e) for e, may_go in _elements(root) if may_go and templates and _hash(html, e) in templates}
     # The outermost articles, if the page has any.
     mains, todo = [], [root]
@@ -197,13 +196,17 @@ def _host(url: str | None) -> str:
 
 def _hashed(batches):
     for pdf in batches:
-        yield pd.DataFrame({"key": pdf.key, "host": [_host(u) for u in pdf.url],
-                            "hashes": [template_hashes(h or "") for h in pdf.html]})
+        hashes, articles = [], []
+        for html in pdf.html:
+            root = parse(html or "")
+            hashes.append(template_hashes(html or "", root))
+            articles.append(xxhash.xxh3_64_intdigest(extract(html or "", root).encode("utf-8", "replace")) - (1 << 63))
+        yield pd.DataFrame({"key": pdf.key, "host": [_host(u) for u in pdf.url], "article": articles, "hashes": hashes})
 
 
 def _extracted(batches):
     for pdf in batches:
-        text = [extract(h or "", frozenset() if t is None else frozenset(t)) for h, t in zip(pdf.html, pdf.templates)]
+        text = [extract(h or "", parse(h or ""), frozenset() if t is None else frozenset(t)) for h, t in zip(pdf.html, pdf.templates)]
         yield pd.DataFrame({"page_id": pdf.page_id, "url": pdf.url, "text": text})
 
 
@@ -214,11 +217,11 @@ def main_text(pages: DataFrame) -> DataFrame:
     html, gives an empty one.  Pages whose url has no host count as one site.
     """
     pages = pages.select("page_id", "url", "html", F.xxhash64("url", "html").alias("key"))
-    hashed = saved(pages.mapInPandas(_hashed, "key long, host string, hashes array<long>"), "elements")
-    per_host = hashed.groupBy("host").agg(F.count("*").alias("pages"))
-    each = hashed.select("key", "host", F.explode("hashes").alias("hash"))
-    templates = (each.groupBy("host", "hash").agg(F.count("*").alias("n")).filter(F.col("n") >= TEMPLATE_PAGES)
-                 .join(per_host, "host").filter(F.col("n") >= F.col("pages") * TEMPLATE_SHARE).select("host", "hash"))
+    hashed = saved(pages.mapInPandas(_hashed, "key long, host string, article long, hashes array<long>"), "elements")
+    per_host = hashed.groupBy("host").agg(F.countDistinct("article").alias("articles"))
+    each = hashed.select("key", "host", "article", F.explode("hashes").alias("hash"))
+    templates = (each.groupBy("host", "hash").agg(F.countDistinct("article").alias("n")).filter(F.col("n") >= TEMPLATE_ARTICLES)
+                 .join(per_host, "host").filter(F.col("n") >= F.col("articles") * TEMPLATE_SHARE).select("host", "hash"))
     found = saved(each.join(templates, ["host", "hash"]).groupBy("key").agg(F.collect_set("hash").alias("templates")), "templates")
     # A small table goes to the pages; a large one meets them in a shuffle.
     found = F.broadcast(found) if found.count() <= BROADCAST_ROWS else found

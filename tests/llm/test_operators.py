@@ -250,3 +250,15 @@ def test_main_text_drops_what_a_site_repeats(spark):
     rows = {r.page_id: r.text for r in main_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     assert rows[3] == "Head & 3\n\nOwn text 3 end"
     assert rows[50] == rows[51] == "" and rows[52] == "a < b" and rows[62] == "Repeated prose\n\n2"
+
+
+def test_main_text_of_copied_pages_stays(spark):
+    def page(text: str) -> str:
+        return f"<body><div><h1>Title</h1><p>{text} one</p><ul><li>{text} two</ul></div><div>All rights reserved</div>"
+    pages = [(i, "http://site.example/x", page("copied")) for i in range(10)]
+    pages += [(20 + i, "http://site.example/y", page(f"own {i}")) for i in range(6)]
+    pages += [(40 + i, "http://list.example/", f"<article><div><ul><li>Same step</ul></div><table><tr><td>Same cell</table><p>{i}</article>")
+              for i in range(6)]
+    rows = {r.page_id: r.text for r in main_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert all(rows[i] == "Title\n\ncopied one\n\ncopied two" for i in range(10)) and rows[22] == "Title\n\nown 2 one\n\nown 2 two"
+    assert rows[43] == "Same step\n\nSame cell\n\n3"
