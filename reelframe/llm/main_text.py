@@ -47,7 +47,7 @@ NOISE_NAME = re.compile(
     r"sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])", re.I)
 NOISE_ROLE = frozenset("navigation banner contentinfo complementary search dialog alert menu menubar toolbar".split())
 TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]{0,4000}\"|'[^']{0,4000}')*+|[^>]*)>|<[!?/][^>]*>|<[a-zA-Z!?/][^>]*\Z",
+    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+|[^>]*)>|<[!?/][^>]*>|<[a-zA-Z!?/][^>]*\Z",
     re.S)
 ATTRIBUTE = re.compile(r"([\w:-]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+)))?")
 SPACE = re.compile(r"\s+")

@@ -262,3 +262,8 @@ def test_main_text_of_copied_pages_stays(spark):
     rows = {r.page_id: r.text for r in main_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     assert all(rows[i] == "Title\n\ncopied one\n\ncopied two" for i in range(10)) and rows[22] == "Title\n\nown 2 one\n\nown 2 two"
     assert rows[43] == "Same step\n\nSame cell\n\n3"
+
+
+def test_long_attribute_values_are_no_text():
+    html = f"""<p>a <i data-state="{'<div>x</div>' * 1000}">b</i> c</p><p title='{'>' * 5000}'>d</p><p title="open>e</p>"""
+    assert main_text.extract(html, main_text.parse(html)) == "a b c\n\nd\n\ne"
