@@ -21,9 +21,10 @@ from reelframe.functions.vocab import MODEL_FEATURES
 SEED = 1234
 TRAIN_BUCKETS = 80          # buckets 0..79 of 100 train, 80..99 test
 NUM_CLASSES = 4
-# Partitions of a prepared split.  Small sets train fastest in one; forests
-# draw their samples per partition, so the number is the caller's choice.
-PARTITIONS = 1
+# Partitions of a prepared split, so that each pass of a fit runs as several
+# tasks.  Forests draw their samples per partition, so the number is fixed and
+# does not follow the rows.
+PARTITIONS = 16
 
 
 def with_split(df: DataFrame, key: str = "movieId", seed: int = SEED,
@@ -67,7 +68,8 @@ def prepare(features_df: DataFrame, columns=MODEL_FEATURES, key: str = "movieId"
     The result is persisted (memory, then disk) because every fit reads it
     once per iteration; ``partitions`` suits the table's size.  Rows are
     placed by a hash of the key and sorted by it, so every fit sees the
-    same rows in the same order and refits give the same model.
+    same rows in the same order and refits give the same model, up to the
+    rounding of sums that tasks add in any order.
     """
     slim = with_split(features_df.select(key, *[F.col(f"`{c}`") for c in columns], "label"), key)
     laid_out = slim.repartition(partitions, key).sortWithinPartitions(key)

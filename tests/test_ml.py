@@ -89,6 +89,13 @@ def test_subsets_order():
     assert search.subsets("ab") == [("a",), ("b",), ("a", "b")]
 
 
+def test_prepared_rows_spread_over_tasks(spark, planted):
+    prepared = models.prepare(planted)
+    filled = prepared.select(F.spark_partition_id()).distinct().count()
+    prepared.unpersist()
+    assert filled > 4
+
+
 def test_perceptron_refits_identically(spark, planted):
     a = models.prepare(planted.repartition(3))
     b = models.prepare(planted.repartition(5))
