@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from hashlib import sha256
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -131,23 +130,33 @@ def write_log(nodes: DataFrame, largest: int) -> list[DataFrame]:
         nodes = rounds[-1].select("tree", F.col("segment").alias("index"), "digest").join(sizes, "tree")
 
 
-def with_paths(nodes: DataFrame, log: DataFrame, above: DataFrame) -> DataFrame:
-    """``nodes`` (tree, index, ...) with the siblings up to the root, read from their segments' ``log``.
+def with_paths(nodes: DataFrame, log: DataFrame, above: DataFrame, claimed: str | None = None) -> DataFrame:
+    """``nodes`` (tree, index, ...) with ``path``, the siblings up to the root, read from their segments' ``log``.
 
     ``above`` (tree, segment, path, ...) holds the way from each segment's
-    root on; its other columns go to all nodes below.
+    root on; its other columns go to all nodes below.  With ``claimed``, a
+    column of digests, the way is followed at once: ``proof_sha256`` (the
+    digest of its siblings) and ``folded_root`` (where it leads from the
+    claimed digest) take the place of ``path``.
     """
     given = [c for c in above.columns if c not in ("tree", "segment", "path")]
     logs = log.drop("digest").join(above, ["tree", "segment"])
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
-                       for f in [*nodes.schema, above.schema["path"], *(above.schema[c] for c in given)])
+    found_fields = "path array<string>" if claimed is None else "proof_sha256 string, folded_root string"
+    fields = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in nodes.schema), found_fields,
+                        *(f"`{c}` {above.schema[c].dataType.simpleString()}" for c in given)])
 
     def read(table: pa.Table, segments: pa.Table) -> pa.Table:
         found = segments.to_pylist()[0]
         mask = (1 << SEGMENT_LEVELS) - 1
         paths = [siblings(found["log"], i & mask, found["leaves"], found["levels"]) + found["path"]
                  for i in table["index"].to_pylist()]
-        table = table.drop_columns(["segment"]).append_column("path", pa.array(paths, pa.list_(pa.string())))
+        table = table.drop_columns(["segment"])
+        if claimed is None:
+            table = table.append_column("path", pa.array(paths, pa.list_(pa.string())))
+        else:
+            roots = [fold(leaf, path) for leaf, path in zip(table[claimed].to_pylist(), paths)]
+            table = table.append_column("proof_sha256", pa.array([digest(*[step[1:] for step in p]) for p in paths]))
+            table = table.append_column("folded_root", pa.array(roots))
         for name in given:
             table = table.append_column(name, pa.array([found[name]] * len(paths), segments.schema.field(name).type))
         return table
@@ -156,12 +165,12 @@ def with_paths(nodes: DataFrame, log: DataFrame, above: DataFrame) -> DataFrame:
     return left.cogroup(logs.groupBy("tree", "segment")).applyInArrow(read, fields)
 
 
-def proofs(nodes: DataFrame, rounds: list[DataFrame], above: DataFrame) -> DataFrame:
-    """``nodes`` with their ways to the root, by way of the segments' roots from the top round down."""
+def proofs(nodes: DataFrame, rounds: list[DataFrame], above: DataFrame, claimed: str | None = None) -> DataFrame:
+    """``with_paths`` of ``nodes``, by way of the segments' roots from the top round down."""
     for lower, upper in zip(rounds[-2::-1], rounds[:0:-1]):
         roots = lower.select("tree", F.col("segment").alias("index"))
         above = with_paths(roots, upper, above).withColumnRenamed("index", "segment")
-    return with_paths(nodes, rounds[0], above)
+    return with_paths(nodes, rounds[0], above, claimed)
 
 
 def field_text(*columns) -> F.Column:
@@ -170,9 +179,12 @@ def field_text(*columns) -> F.Column:
     return F.concat(*[F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts])
 
 
-def manifest(leaves: DataFrame, group: str, order: str) -> DataFrame:
+def manifest(leaves: DataFrame, group: str, order: str, claimed: str | None = None) -> DataFrame:
     """``leaves`` with ``subroot``, ``root`` and ``path``, the siblings from each leaf to the root.
 
+    ``claimed`` names a column of digests to check against the manifest
+    instead, see ``with_paths``.
+
     ``leaves`` needs a ``leaf`` digest.  Each ``group`` value, null first,
     has its own tree, ordered by ``order``, null first; equal rows are
     leaves of their own.  No rows give no rows.
@@ -194,13 +206,7 @@ def manifest(leaves: DataFrame, group: str, order: str) -> DataFrame:
     root = top[-1].select("tree", "segment", F.array().cast("array<string>").alias("path"), F.col("digest").alias("root"))
     ways = proofs(subroots.select("tree", "index", F.col("digest").alias("subroot")), top, root)
     ways = ways.select(F.col("index").alias("tree"), F.lit(0).cast("long").alias("segment"), "path", "subroot", "root")
-    return proofs(nodes.drop("size"), rounds, ways).drop("tree", "index")
-
-
-def folded(leaf: pd.Series, path: pd.Series) -> pd.DataFrame:
-    """The digest of each proof's siblings, and the root that it gives for a leaf."""
-    return pd.DataFrame([(digest(*[step[1:] for step in p]), fold(x, list(p))) for x, p in zip(leaf, path)],
-                        columns=["proof_sha256", "folded_root"])
+    return proofs(nodes.drop("size"), rounds, ways, claimed).drop("tree", "index")
 
 
 def tamper_test(docs: DataFrame, share: int = 7) -> DataFrame:
@@ -214,11 +220,11 @@ def tamper_test(docs: DataFrame, share: int = 7) -> DataFrame:
     changed = [F.col("n_chars") + 1 if i == 3 else c for i, c in enumerate(fields)]
     chosen = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % share == 0) & F.col("n_chars").isNotNull()
     leaves = docs.select("doc_id", "lang", F.sha2(field_text(*fields), 256).alias("leaf"),
-                         F.when(chosen, F.sha2(field_text(*changed), 256)).alias("tampered"))
-    check = F.pandas_udf(folded, "proof_sha256 string, folded_root string")
-    proven = manifest(leaves, "lang", "doc_id").withColumn("way", check(F.coalesce("tampered", "leaf"), "path"))
-    return proven.select("doc_id", "leaf", "subroot", "root", "way.proof_sha256", "way.folded_root",
-                         (F.col("way.folded_root") == F.col("root")).alias("verified"))
+                         F.when(chosen, F.sha2(field_text(*changed), 256)).alias("changed"))
+    leaves = leaves.select("doc_id", "lang", "leaf", F.coalesce("changed", "leaf").alias("claimed"))
+    return manifest(leaves, "lang", "doc_id", "claimed").select(
+        "doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"))
 
 
 def verified_documents(spark: SparkSession, folder: str) -> DataFrame:
