@@ -39,8 +39,8 @@ from reelframe.sources.tables import load
 # Neither tokenizer has a token that goes on from a word into the white space behind it.  So a text falls into
 # words with the white space before them; only a space or a line feed starts a new one.
 WORD = re.compile(r"[ \n]\s*\S*(?:[^\S \n]\s*\S*)*")
-# Words that a Python process remembers.
-WORD_LIMIT = 400_000
+# A Python process remembers at least so many words, and at most twice as many.
+WORD_LIMIT = 300_000
 
 
 def byte_level_tokens(tokenizer_json: str) -> list[bytes]:
@@ -89,21 +89,25 @@ class Word:
     a: int                # tokens of the first tokenizer
     b: int
     links: np.ndarray     # numbers of the linked pairs
-    groups: str
+    groups: str | None
 
 
 class Aligner:
-    """Alignments of words, remembered because most of a text are known words."""
+    """Alignments of words, remembered because most of a text are known words.
 
-    def __init__(self, first_json: str, second_model: bytes, pairs: PerfectHash):
+    Only with ``spelled`` do they hold their groups of ids as text.
+    """
+
+    def __init__(self, first_json: str, second_model: bytes, pairs: PerfectHash, spelled: bool):
         self.second = SentencePieceProcessor(model_proto=second_model)
         self.a_tokens, self.b_tokens = byte_level_tokens(first_json), piece_tokens(self.second)
         # Without special tokens, their strings in a text are ordinary text.
         self.first = Encoding("first", pat_str=PIECE_PATTERN, special_tokens={},
                               mergeable_ranks={token: i for i, token in enumerate(self.a_tokens) if token})
         self.a_sizes, self.b_sizes = (np.array([len(t) for t in tokens]) for tokens in (self.a_tokens, self.b_tokens))
-        self.pairs = pairs
+        self.pairs, self.spelled = pairs, spelled
         self.words: dict[str, Word | None] = {}
+        self.older: dict[str, Word | None] = {}
 
     def align(self, words: list[str]) -> list[Word | None]:
         """Alignments of words that follow each other; None for one whose bytes a tokenizer changes."""
@@ -114,7 +118,9 @@ class Aligner:
         exact = [w.encode("utf-8", "replace") for w in (" .", *words)]
         whole = b"".join(exact)
         a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
-        links = np.intersect1d(a_ends, b_ends, assume_unique=True)
+        is_end = np.zeros(len(whole) + 1, bool)
+        is_end[a_ends[a_ends <= len(whole)]] = True
+        links = b_ends[is_end[np.minimum(b_ends, len(whole))]]
         ends = np.cumsum([len(w) for w in exact])
         at = np.searchsorted(links, ends)
         if (at[-1] == len(links) or (links[at] != ends).any() or b"".join([self.a_tokens[i] for i in a]) != whole
@@ -124,19 +130,23 @@ class Aligner:
 
         i, j = np.searchsorted(a_ends, links), np.searchsorted(b_ends, links)
         numbers = self.pairs.lookup(pair_keys(a[i], b[j]))
+        sizes = zip(np.diff(i[at]).tolist(), np.diff(j[at]).tolist())
+        at = (at + 1).tolist()
+        if not self.spelled:
+            return [Word(*size, numbers[start:end], None) for size, start, end in zip(sizes, at, at[1:])]
         a_text, b_text, i, j = list(map(str, a.tolist())), list(map(str, b.tolist())), (i + 1).tolist(), (j + 1).tolist()
         groups = [(a_text[k - 1] if k - h == 1 else ",".join(a_text[h:k])) + "|"
                   + (b_text[n - 1] if n - m == 1 else ",".join(b_text[m:n]))
                   for h, k, m, n in zip([0, *i], i, [0, *j], j)]
-        at = (at + 1).tolist()
-        return [Word(i[end - 1] - i[start - 1], j[end - 1] - j[start - 1], numbers[start:end], ";".join(groups[start:end]))
-                for start, end in zip(at, at[1:])]
+        return [Word(*size, numbers[start:end], ";".join(groups[start:end])) for size, start, end in zip(sizes, at, at[1:])]
 
     def learn(self, words: set[str]) -> None:
         """Aligns the words not known yet: those that end in white space alone, the others together."""
         if len(self.words) > WORD_LIMIT:
-            self.words.clear()
-        new = [w for w in words if w not in self.words]
+            self.older, self.words = self.words, {}
+        unseen = words - self.words.keys()
+        new = unseen - self.older.keys()
+        self.words.update((w, self.older[w]) for w in unseen - new)
         spaced = [w for w in new if w[-1].isspace()]
         joined = [w for w in new if not w[-1].isspace()]
         for some in [[w] for w in spaced] + ([joined] if joined else []):
@@ -152,9 +162,9 @@ class Aligner:
 
 
 @lru_cache(maxsize=1)
-def _aligner(first_json: str, second_model: bytes, pairs: PerfectHash) -> Aligner:
+def _aligner(first_json: str, second_model: bytes, pairs: PerfectHash, spelled: bool) -> Aligner:
     """The aligner of this process; later tasks go on with the words it knows."""
-    return Aligner(first_json, second_model, pairs)
+    return Aligner(first_json, second_model, pairs, spelled)
 
 
 COLUMNS = pa.schema([(name, pa.int64()) for name in ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")]
@@ -177,7 +187,7 @@ class Alignment:
         files, size = self.files, len(self.pairs)
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            aligner, counts = _aligner(*files.value), np.zeros(size, np.int64)
+            aligner, counts = _aligner(*files.value, spelled=False), np.zeros(size, np.int64)
             for batch in batches:
                 texts = [t or "" for t in batch.column("text").to_pylist()]
                 for start, end in text_slices(texts):
@@ -210,7 +220,7 @@ class Alignment:
         files = self.files
 
         def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            aligner, (counts, best) = _aligner(*files.value), shared.value
+            aligner, (counts, best) = _aligner(*files.value, spelled=True), shared.value
 
             def columns(texts: list[str]) -> dict[str, list]:
                 texts = aligner.texts(texts)
