@@ -22,6 +22,10 @@ from pyspark.sql import functions as F
 from reelframe.functions.vocab import MODEL_FEATURES
 from reelframe.ml import models
 
+# Partitions of the split during a search.  The fits run side by side, so the
+# models spread over the cluster; more tasks in each fit mostly add scheduling.
+PARTITIONS = 1
+
 RESULT_SCHEMA = "features string, n_features int, correct bigint, total bigint, accuracy double"
 
 
@@ -49,16 +53,19 @@ def _score(prepared: DataFrame, columns, make_estimator) -> tuple:
 
 
 def subset_search(spark: SparkSession, features_df: DataFrame, candidates=MODEL_FEATURES,
-                  make_estimator=perceptron_for, parallelism: int | None = None) -> DataFrame:
+                  make_estimator=perceptron_for, parallelism: int | None = None,
+                  partitions: int = PARTITIONS) -> DataFrame:
     """Held-out accuracy for every non-empty subset of ``candidates``.
 
     ``make_estimator(columns)`` returns the untrained estimator of a
     subset.  ``parallelism`` bounds concurrent fits.  Small fits spend
     most of their time waiting on the driver between iterations, so the
     default is twice the session's default parallelism, at most 32.
+    ``partitions`` is the number of tasks in each pass of a fit; raise it
+    for a table that is too large for one task.
     """
     combos = subsets(candidates)
-    prepared = models.prepare(features_df, candidates)
+    prepared = models.prepare(features_df, candidates, partitions=partitions)
     threads = parallelism or max(1, min(32, 2 * spark.sparkContext.defaultParallelism))
     try:
         with ThreadPoolExecutor(max_workers=threads) as pool:
