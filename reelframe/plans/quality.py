@@ -21,7 +21,8 @@ def split_ratings(ratings: DataFrame, movies: DataFrame, output: str) -> tuple[s
     """Writes valid rows under ``output/route=valid`` and invalid rows under ``route=quarantine``.
 
     One pass classifies every row and one write routes it, so the ratings
-    are read once; the quarantine keeps its reason column.
+    are read once; the quarantine keeps its reason column.  A delivery
+    without rows of one kind leaves that folder out.
     """
     routed = quality.classify_ratings(ratings, movies).withColumn(
         "route", F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine")))
@@ -31,9 +32,12 @@ def split_ratings(ratings: DataFrame, movies: DataFrame, output: str) -> tuple[s
 
 def ratings_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Invalid ratings rows with their reason, after routing both sides to their outputs."""
-    _, bad = split_ratings(tables.ratings(spark, base_dir), tables.movies(spark, base_dir),
-                           work_dir(spark, "ratings-routed"))
-    return spark.read.parquet(bad).select(*quality.RATING_COLUMNS, "reason")
+    ratings, output = tables.ratings(spark, base_dir), work_dir(spark, "ratings-routed")
+    split_ratings(ratings, tables.movies(spark, base_dir), output)
+    # The parent folder is there whatever it holds; the filter on its partition column reads one side only.
+    fields = ", ".join(f"{c} {ratings.schema[c].dataType.simpleString()}" for c in quality.RATING_COLUMNS)
+    routed = spark.read.schema(f"{fields}, reason string, route string").parquet(output)
+    return routed.where(F.col("route") == "quarantine").drop("route")
 
 
 _HALF_STEPS = "(0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)"
@@ -190,9 +194,13 @@ def merge_latest_batches(spark: SparkSession, root: str, batches, movies: DataFr
 
     Batch i becomes version i + 1.  A restarted run skips the batches
     already committed and resumes at the first unmerged one; merging a
-    committed batch again is a no-op.
+    committed batch again is a no-op.  Without any batch the table is an
+    empty version 0.
     """
     done = snapshots.latest_version(spark, root) or 0
+    if not batches and snapshots.latest_version(spark, root) is None:
+        empty = spark.createDataFrame([], "userId long, movieId long, rating double, timestamp timestamp")
+        snapshots.write_version(empty, root, 0)
     for i, batch in enumerate(batches):
         version = i + 1
         if version <= done:

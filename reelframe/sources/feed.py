@@ -24,10 +24,11 @@ HEADER = "movieId,title,genres"
 # takes linear time and constant stack for lines of any length.
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 FIELD = rf'(?:{_QUOTED}|[^,"][^,]*+|)'
-# A line made only of such fields separated by commas.
-_WELL_QUOTED = rf"^{FIELD}(?:,{FIELD})*+$"
+# A line made only of such fields separated by commas.  \z is the very end; $ would also match before a
+# final carriage return.
+_WELL_QUOTED = rf"^{FIELD}(?:,{FIELD})*+\z"
 # Exactly three fields, captured.
-_THREE_FIELDS = rf"^({FIELD}),({FIELD}),({FIELD})$"
+_THREE_FIELDS = rf"^({FIELD}),({FIELD}),({FIELD})\z"
 
 REASONS = ("blank", "header", "unclosed_quote", "field_count", "bad_id")
 
@@ -35,7 +36,7 @@ REASONS = ("blank", "header", "unclosed_quote", "field_count", "bad_id")
 def unquote(field: Column) -> Column:
     """Field text without its enclosing quotes and with doubled quotes undone; '' becomes null."""
     inner = F.when(field.startswith('"'),
-                   F.regexp_replace(F.regexp_extract(field, r'^"(.*)"$', 1), '""', '"')
+                   F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
                    ).otherwise(field)
     return F.when(inner != "", inner)
 
@@ -52,7 +53,7 @@ def parse_lines(feed: DataFrame, line: str = "line") -> DataFrame:
               # Fields cannot straddle a comma outside quotes, so a line whose
               # quotes close matches the three-field pattern only with three fields.
               .when(~raw.rlike(_THREE_FIELDS), F.lit("field_count"))
-              .when(~F.coalesce(f1.rlike("^[0-9]+$"), F.lit(False)), F.lit("bad_id"))
+              .when(~F.coalesce(f1.rlike(r"^[0-9]+\z"), F.lit(False)), F.lit("bad_id"))
               .when(f1.try_cast("bigint").isNull(), F.lit("bad_id")))
     return feed.select("line_no", raw.alias("line"), reason.alias("reason"),
                        f1.alias("_id"), f2.alias("title"), f3.alias("genres"))

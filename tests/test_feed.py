@@ -118,3 +118,11 @@ def test_failed_merge_can_be_repeated_and_source_stays(spark, tmp_path):
     assert apply_feed(spark, root, spark.createDataFrame([(1, "2,B2,Drama")], lines), rejected) == 2
     rows = spark.read.parquet(root + "/v=000000002").collect()
     assert {(r.movieId, r.title, r.source) for r in rows} == {(1, "A2", "feed"), (2, "B2", "feed")}
+
+
+def test_quoted_fields_keep_line_end_characters(spark):
+    lines = [(1, '7,"Split\rtitle (2001)","Drama\u0085War"'), (2, '8,"Ends\r","\u0085"'), (3, '"9\r",a,b'), (4, "10,a,b\r")]
+    parsed = feed.parse_lines(spark.createDataFrame(lines, "line_no bigint, line string"))
+    assert [tuple(r) for r in feed.records(parsed).orderBy("line_no").collect()] == [
+        (1, 7, "Split\rtitle (2001)", "Drama\u0085War"), (2, 8, "Ends\r", "\u0085"), (4, 10, "a", "b\r")]
+    assert [r.reason for r in feed.rejects(parsed).collect()] == ["bad_id"]
