@@ -71,7 +71,7 @@ _FIELD = r'(?:"(?:[^"]|"")*"|[^,"][^,]*|)'
 _WELL_QUOTED = f"^{_FIELD}(?:,{_FIELD})*$"
 _THREE_FIELDS = f"^({_FIELD}),({_FIELD}),({_FIELD})$"
 
-_PARSED_CTE = f"""
+PARSED_CTE = f"""
 ex AS (
   SELECT line_no, line,
          regexp_extract(line, '{_THREE_FIELDS}', 1) AS r1,
@@ -97,18 +97,18 @@ parsed AS (
 """
 
 CATALOG_FEED_PARSE_SQL = f"""
-WITH {_PARSED_CTE}
+WITH {PARSED_CTE}
 SELECT line_no, CAST(f1 AS BIGINT) AS movieId, f2 AS title, f3 AS genres
 FROM parsed WHERE reason IS NULL
 """
 
 CATALOG_FEED_QUARANTINE_SQL = f"""
-WITH {_PARSED_CTE}
+WITH {PARSED_CTE}
 SELECT line_no, line, reason FROM parsed WHERE reason IS NOT NULL
 """
 
 CATALOG_FEED_UPSERT_SQL = f"""
-WITH {_PARSED_CTE},
+WITH {PARSED_CTE},
 latest AS (
   SELECT CAST(f1 AS BIGINT) AS movieId, arg_max_null(f2, line_no) AS title, arg_max_null(f3, line_no) AS genres
   FROM parsed WHERE reason IS NULL GROUP BY 1)
@@ -120,7 +120,7 @@ FROM movies m FULL OUTER JOIN latest l ON l.movieId = m.movieId
 """
 
 CATALOG_FEED_HISTORY_SQL = f"""
-WITH {_PARSED_CTE},
+WITH {PARSED_CTE},
 rec AS (
   SELECT line_no, CAST(f1 AS BIGINT) AS movieId, f2 AS title, f3 AS genres
   FROM parsed WHERE reason IS NULL),
