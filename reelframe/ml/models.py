@@ -93,6 +93,17 @@ def scored(model: PipelineModel, df: DataFrame, keep=("movieId",)) -> DataFrame:
     return out.select(*keep, "label", "prediction", vector_to_array("probability").alias("probability"))
 
 
+def save_model(model: PipelineModel, path: str) -> str:
+    """Saves a fitted pipeline to a new folder that later sessions can load."""
+    model.save(path)
+    return path
+
+
+def classified(model: PipelineModel, df: DataFrame, keep=("movieId",)) -> DataFrame:
+    """keep columns, prediction and the class probabilities of rows that have no label yet."""
+    return model.transform(df).select(*keep, "prediction", vector_to_array("probability").alias("probability"))
+
+
 def accuracy_table(predictions: DataFrame, features_label: str | None = None) -> DataFrame:
     """One row: correct, total and accuracy = 100*correct/total rounded half up to 2 decimals."""
     agg = predictions.agg(

@@ -80,6 +80,14 @@ def feature_table(movies: DataFrame, tags: DataFrame, ratings: DataFrame,
         *GENRE_COLUMNS.values(), *TAG_COLUMNS.values())
 
 
+def unrated_features(movies: DataFrame, tags: DataFrame, ratings: DataFrame) -> DataFrame:
+    """movieId, title, the genre features and tCount of the movies without a ratings row; untagged ones have tCount 0."""
+    waiting = movies.join(ratings.select("movieId").distinct(), "movieId", "left_anti")
+    counts = distinct_tag_pairs(tags).groupBy("movieId").agg(F.count("tag").cast("int").alias("tCount"))
+    return (genre_flags(waiting, keep=("movieId", "title")).join(counts, "movieId", "left")
+            .withColumn("tCount", F.coalesce("tCount", F.lit(0))))
+
+
 def dropped_movies(movies: DataFrame, tags: DataFrame, ratings: DataFrame) -> DataFrame:
     """Catalog movies the feature table leaves out, with the reason.
 

@@ -12,13 +12,17 @@ from __future__ import annotations
 
 import argparse
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelframe.functions.vocab import MODEL_FEATURES
 from reelframe.ml import models, search
+from reelframe.operators import features
+from reelframe.plans.catalog_feed import catalog_feed_upsert
 from reelframe.plans.featurize import FEATURE_TABLE_SQL, feature_table, read_feature_table, write_feature_table
 from reelframe.session import RECOMMENDED_CONF, materialize, work_dir
+from reelframe.sources import tables
 
 # The small search: three features and short training.
 REDUCED_FEATURES = ("tCount", "Drama", "Comedy")
@@ -86,6 +90,27 @@ def batch_predict(spark: SparkSession, base_dir: str) -> DataFrame:
     return _scored_once(model, prepared, prepared, keep=("movieId", "is_train"))
 
 
+def train_classifier(spark: SparkSession, base_dir: str, path: str) -> str:
+    """Trains the seven-feature perceptron on the training rows and saves it to ``path``."""
+    prepared, model = _fitted(spark, base_dir, models.perceptron(len(MODEL_FEATURES)))
+    prepared.unpersist()
+    return models.save_model(model, path)
+
+
+def classify_unrated(spark: SparkSession, model_path: str, catalog: DataFrame, tags: DataFrame,
+                     ratings: DataFrame) -> DataFrame:
+    """Class and class probabilities, by a saved model, of every catalog movie that has no ratings row."""
+    rows = features.unrated_features(catalog, tags, ratings)
+    return models.classified(PipelineModel.load(model_path), rows, keep=("movieId", "title"))
+
+
+def classify_new_movies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether movies that nobody has rated yet, those new in the feed included, will be popular and liked."""
+    model_path = train_classifier(spark, base_dir, work_dir(spark, "classifier"))
+    return classify_unrated(spark, model_path, catalog_feed_upsert(spark, base_dir), tables.tags(spark, base_dir),
+                            tables.ratings(spark, base_dir))
+
+
 def mlp_test_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out accuracy of the seven-feature perceptron."""
     return models.accuracy_table(mlp_classifier(spark, base_dir), ", ".join(MODEL_FEATURES))
@@ -142,6 +167,7 @@ def main(argv=None) -> None:
     parser.add_argument("feature_table", help="CSV folder written by the featurize job")
     parser.add_argument("--model", choices=("mlp", "forest"), default="mlp")
     parser.add_argument("--reduced", action="store_true", help="tCount, Drama, Comedy; 20 iterations")
+    parser.add_argument("--partitions", type=int, default=search.PARTITIONS, help="tasks in each pass of a fit")
     args = parser.parse_args(argv)
     builder = SparkSession.builder.appName("feature-subset-search")
     for k, v in RECOMMENDED_CONF.items():
@@ -154,7 +180,7 @@ def main(argv=None) -> None:
         make, cands = (lambda cols: search.perceptron_for(cols, REDUCED_MAX_ITER)), REDUCED_FEATURES
     else:
         make, cands = search.perceptron_for, MODEL_FEATURES
-    for row in search.subset_search(spark, table, cands, make).collect():
+    for row in search.subset_search(spark, table, cands, make, partitions=args.partitions).collect():
         print(f"Accuracy = {row['accuracy']:.2f}% Features: {row['features']}.")
 
 

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from reelframe.functions.vocab import MODEL_FEATURES
 from reelframe.ml import models, search
+from reelframe.plans import models as plans
+
+from tests import fixture_tables as fx
 
 
 @pytest.fixture(scope="module")
@@ -134,3 +137,19 @@ def test_forest_gives_four_probabilities_without_class_three(spark):
     rows = spark.createDataFrame([(i, float(i % 5), float(i % 3)) for i in range(60)], "movieId long, x double, label double")
     scored = models.scored(models.fit(rows, ["x"], models.forest()), rows)
     assert all(len(r.probability) == 4 for r in scored.collect())
+
+
+def test_saved_classifier_predicts_unrated_movies_without_training(spark, tmp_path, monkeypatch):
+    rows = [(i, i % 3, i % 5, *[float(i >> k & 1) for k in range(5)], float(i % 4)) for i in range(60)]
+    columns = "movieId bigint, gCount int, tCount int, " + ", ".join(f"{c} double" for c in MODEL_FEATURES[2:]) + ", label double"
+    model = models.fit(spark.createDataFrame(rows, columns), MODEL_FEATURES, models.perceptron(7, max_iter=5))
+    path = models.save_model(model, str(tmp_path / "model"))
+    monkeypatch.setattr(models, "fit", None)
+    catalog = fx.movies(spark).unionByName(spark.createDataFrame(
+        [(20, "New (2025)", None), (21, None, "Drama"), (22, "Other", "Drama")], "movieId bigint, title string, genres string"))
+    got = {r.movieId: r for r in plans.classify_unrated(spark, path, catalog, fx.tags(spark), fx.ratings(spark)).collect()}
+    # Movie 6 is tagged but unrated; movie 7 has a null rating, which is a row.
+    assert sorted(got) == [6, 20, 21, 22]
+    assert got[21].probability == got[22].probability and got[21].prediction == got[22].prediction
+    for r in got.values():
+        assert abs(sum(r.probability) - 1) < 1e-6 and r.probability[int(r.prediction)] == max(r.probability)
