@@ -16,6 +16,7 @@ from reelframe.functions.columns import release_year, split_literal, utc_month_s
 from reelframe.functions.vocab import GENRE_COLUMNS, TAG_COLUMNS
 from reelframe.operators.explore import top_k_lookup
 from reelframe.operators.labeling import rating_stats, thresholds
+from reelframe.operators.merge import record_history
 
 
 def most_rated(ratings: DataFrame, movies: DataFrame, k: int = 10) -> DataFrame:
@@ -111,6 +112,48 @@ def genre_cooccurrence(movies: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("movies")))
 
 
+def genre_pair_lift(movies: DataFrame) -> DataFrame:
+    """Genre pairs with the movies carrying both, the number expected by chance and their ratio.
+
+    Chance means that the two tokens are spread over all movies
+    independently of each other.  Movies without genres count among all.
+    """
+    pairs = genre_cooccurrence(movies)
+    carriers = (movies.select(F.explode(F.array_distinct(split_literal("genres"))).alias("genre"))
+                .groupBy("genre").agg(F.count("*").alias("carriers")))
+    total = movies.agg(F.count("*").alias("total"))
+    # One row for each genre name, and the one-row total: both meet the pairs as broadcasts Spark measures itself.
+    out = (pairs.join(carriers.select(F.col("genre").alias("genre_a"), F.col("carriers").alias("a")), "genre_a")
+           .join(carriers.select(F.col("genre").alias("genre_b"), F.col("carriers").alias("b")), "genre_b")
+           .withColumn("expected", F.col("a") * F.col("b") / total.scalar()))
+    return out.select("genre_a", "genre_b", "movies", "expected", (F.col("movies") / F.col("expected")).alias("lift"))
+
+
+def rating_gaps(ratings: DataFrame, session_gap_minutes: int = 30) -> DataFrame:
+    """Per user: rating events, sessions and the exact median gap between consecutive events in seconds.
+
+    An event is a distinct (userId, movieId, timestamp); a session ends
+    where more than ``session_gap_minutes`` pass before the next event.
+    The next event comes from windows over blocks of about 13 days, then over
+    one row per (user, block), so a user with a large share of all ratings
+    is never one window.  The median reads each user's distinct gaps with
+    their frequencies; gaps of whole seconds within decades have at most
+    some ten thousand different values.
+    """
+    moments = (ratings.select("userId", "movieId", F.unix_micros("timestamp").alias("at")).distinct()
+               .groupBy("userId", "at").agg(F.count("*").alias("events")))
+    following = record_history(moments, "userId", "at", block_size=1 << 40)
+    seconds = (F.col("replaced_by") - F.col("at")) / 1_000_000
+    # Events at the same moment have gaps of zero between them.
+    gaps = F.array(F.struct(F.lit(0.0).alias("gap"), (F.col("events") - 1).alias("times"), F.lit(0).alias("events")),
+                   F.struct(seconds.alias("gap"), F.lit(1).cast("long").alias("times"), F.col("events").alias("events")))
+    rows = following.select("userId", F.explode(gaps).alias("g")).select("userId", "g.*").where("times > 0")
+    return rows.groupBy("userId").agg(
+        F.sum("events").alias("events"),
+        (F.count_if(F.col("gap") > 60 * session_gap_minutes) + 1).alias("sessions"),
+        F.percentile("gap", F.lit(0.5), F.col("times")).alias("median_gap_seconds"))
+
+
 def movies_per_release_year(movies: DataFrame) -> DataFrame:
     """Catalog rows per release year; titles without a year count under null."""
     return movies.groupBy(release_year("title").alias("year")).agg(F.count(F.lit(1)).alias("movies"))

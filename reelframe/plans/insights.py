@@ -112,6 +112,36 @@ GROUP BY a.genre, b.genre
 """
 
 
+def genre_pair_lift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Genre pairs against the number of movies that would carry both by chance."""
+    return insights.genre_pair_lift(tables.movies(spark, base_dir))
+
+
+GENRE_PAIR_LIFT_SQL = f"""
+WITH p AS ({GENRE_COOCCURRENCE_SQL}),
+c AS (SELECT genre, count(*) AS n FROM (SELECT DISTINCT movieId, unnest(string_split(genres, '|')) AS genre
+                                        FROM movies WHERE genres IS NOT NULL) GROUP BY genre),
+e AS (SELECT p.*, a.n * b.n / (SELECT count(*) FROM movies) AS expected
+      FROM p JOIN c a ON a.genre = p.genre_a JOIN c b ON b.genre = p.genre_b)
+SELECT genre_a, genre_b, movies, expected, movies / expected AS lift FROM e
+"""
+
+
+def rating_gaps_per_user(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sessions and median gap of each user's ratings, to tell bulk imports from ordinary use."""
+    return insights.rating_gaps(tables.ratings(spark, base_dir))
+
+
+RATING_GAPS_PER_USER_SQL = """
+WITH e AS (SELECT DISTINCT userId, movieId, timestamp FROM ratings),
+g AS (SELECT userId, epoch_us(timestamp) - epoch_us(lag(timestamp) OVER (PARTITION BY userId ORDER BY timestamp, movieId)) AS gap
+      FROM e)
+SELECT userId, count(*) AS events, 1 + count(*) FILTER (WHERE gap > 1800000000) AS sessions,
+       median(gap / 1000000) AS median_gap_seconds
+FROM g GROUP BY userId
+"""
+
+
 def movies_per_release_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Catalog movies per release year read from the title's final '(dddd)'."""
     return insights.movies_per_release_year(tables.movies(spark, base_dir))

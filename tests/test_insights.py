@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -191,3 +193,23 @@ def test_user_genre_affinity_matches_brute_force(spark):
     got = {(x.userId, x.genre): (x.rated_movies, x.liked_movies, x.liked_share)
            for x in insights.user_genre_affinity(ratings, movies).collect()}
     assert got == want
+
+
+def test_rating_gaps_with_ties_repeats_and_a_gap_of_exactly_half_an_hour(spark):
+    start = dt.datetime(2020, 1, 1)
+
+    def at(seconds):
+        return start + dt.timedelta(seconds=seconds)
+
+    rows = [(1, 1, 3.0, at(0)), (1, 1, 4.0, at(0)), (1, 2, None, at(0)), (1, 3, 3.0, at(1800)), (1, 4, 3.0, at(3601)),
+            (1, 4, 3.0, at(90 * 86400)), (2, 1, 3.0, at(5)), (3, 1, 3.0, at(0)), (3, 2, 3.0, at(0.5))]
+    ratings = spark.createDataFrame(rows, "userId bigint, movieId bigint, rating double, timestamp timestamp")
+    got = {r.userId: (r.events, r.sessions, r.median_gap_seconds) for r in insights.rating_gaps(ratings).collect()}
+    # Gaps of user 1: 0, 1800, 1801 and nearly 90 days.
+    assert got == {1: (5, 3, 1800.5), 2: (1, 1, None), 3: (2, 1, 0.5)}
+
+
+def test_genre_pair_lift_counts_movies_without_genres(spark):
+    rows = [(1, "A|B"), (2, "A|B|A"), (3, "A"), (4, None), (5, "C")]
+    movies = spark.createDataFrame(rows, "movieId bigint, genres string")
+    assert [tuple(r) for r in insights.genre_pair_lift(movies).collect()] == [("A", "B", 2, 3 * 2 / 5, 2 / (3 * 2 / 5))]
