@@ -202,6 +202,23 @@ def test_scores_equal_a_direct_count(spark):
     assert {r.doc_id: pytest.approx(r.log_score) for r in got} == want
 
 
+def test_scores_of_repeated_long_and_no_documents(spark, monkeypatch):
+    """Many small count tables give the scores of a single one, and ids keep their digits next to null."""
+    texts = [(2**60 + 1, prose(1, 300)), (None, prose(1, 300)), (2**60 + 3, prose(2, 30_000)), (2**60 + 4, None), (7, "same"), (7, "same")]
+    docs = documents(spark, texts).coalesce(1)
+
+    def scores():
+        rows = language_model.language_model_scores(docs, packing.default_tokenizer()).collect()
+        return sorted(((r.doc_id, r.n_tokens, round(r.log_score, 6)) for r in rows), key=str)
+
+    whole = scores()
+    assert Counter(r[0] for r in whole) == Counter(i for i, _ in texts)
+    monkeypatch.setattr(language_model, "TABLE_NGRAMS", 5000)
+    monkeypatch.setattr(language_model, "BLOCK_CHARS", 1000)
+    assert scores() == whole
+    assert language_model.language_model_scores(docs.limit(0), packing.default_tokenizer()).count() == 0
+
+
 def test_scores_depend_on_more_than_the_token_before(spark):
     """Both last texts have only known pairs of words; one of them has no known run of three."""
     docs = documents(spark, [(i, t) for i, t in enumerate([" a b c", " a b c", " d b e", " d b e", " a b c", " a b e"])])
