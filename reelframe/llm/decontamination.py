@@ -113,8 +113,9 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text", F.md5(F.col("text").cast("binary")).alias("content"))
-    windows = saved(benchmark.select("item_id", "text").mapInPandas(
-        _windows, "item_id long, words array<string>, shingle_words int, shingles array<long>"), "windows")
+    # Ids travel as text, since a batch with a null would turn longs into floats.
+    windows = saved(benchmark.select(F.col("item_id").cast("string"), "text").mapInPandas(
+        _windows, "item_id string, words array<string>, shingle_words int, shingles array<long>"), "windows")
     sizes = [r[0] for r in windows.select("shingle_words").distinct().collect()]
     inside = windows.select("item_id", "words", F.posexplode("shingles").alias("offset", "shingle"))
     asked = spark.sparkContext.broadcast(_bitmap(inside))
@@ -124,9 +125,10 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                      .agg(F.min(F.struct("n", "shingle", "offset")).alias("rarest"))
                      .select("item_id", "words", "rarest.shingle", "rarest.offset"), "prefixes")
     joined = spark.sparkContext.broadcast(_bitmap(prefixes))
-    offered = saved(docs.select("doc_id", "content", "text").mapInPandas(
-        _offering(joined, sizes), "doc_id long, content string, n_words long, "
-        "places array<struct<shingle: long, first: long, before: int, words: array<string>>>"), "places")
+    offered = docs.select(F.col("doc_id").cast("string"), "content", "text").mapInPandas(
+        _offering(joined, sizes), "doc_id string, content string, n_words long, "
+        "places array<struct<shingle: long, first: long, before: int, words: array<string>>>")
+    offered = saved(offered.withColumn("doc_id", F.col("doc_id").cast("long")), "places")
     places = (offered.filter(F.size("places") > 0).dropDuplicates(["content"])
               .select("content", F.explode("places").alias("place"))
               .select("content", "place.shingle", "place.first", "place.before", F.col("place.words").alias("around")))
@@ -138,7 +140,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             .select("content", "item_id", (F.col("first") + skip).alias("start"), length.alias("length"))
             .groupBy("content").agg(
                 F.array_sort(F.collect_set(F.struct("start", (F.col("start") + F.col("length")).alias("end")))).alias("spans"),
-                F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items")))
+                F.array_sort(F.collect_set("item_id")).alias("items")))
     none = F.array()
     return (offered.select("doc_id", "content", "n_words").join(hits, "content", "left")
             .withColumn("spans", F.coalesce("spans", none.cast("array<struct<start: long, end: long>>")))

@@ -30,7 +30,7 @@ from reelframe.llm.storage import saved
 from reelframe.sources.tables import load
 
 # An element is a template if so many of its host's articles come with it, and this share of them.
-TEMPLATE_ARTICLES, TEMPLATE_SHARE = 5, 0.01
+TEMPLATE_ARTICLES, TEMPLATE_SHARE = 5, 0.2
 BROADCAST_ROWS = 200_000
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -38,13 +38,19 @@ PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol li dl dt dd table th
 MAIN = frozenset(("article", "main"))
 BLOCK = PROSE | MAIN | frozenset(
     "address body center details div fieldset figcaption figure html section summary".split())
+# Parts of a table row; white space stands between them.
+CELLS = frozenset(("td", "th"))
 # Elements whose content is code or data, up to their own end tag.
 RAW = frozenset("script style title textarea noscript template iframe svg object canvas select".split())
 NOISE = frozenset("nav footer aside form menu dialog button head".split())
+# A whole class name or id: one of these words, perhaps with the place before it and the kind of box behind it.
 NOISE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|modal|nav|navbar|"
+    r"(?:^|\s)(?:(?:site|page|main|post|entry|left|right|top|bottom|primary|secondary|global|mobile|user)[_-]?)?"
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|modal|nav|navbar|"
     r"navigation|newsletter|notices?|pagination|popup|promo\w*|related|repl(?:y|ies)|respond|share|sharing|sidebar|social|"
-    r"sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])", re.I)
+    r"sponsor\w*|subscribe|toolbar|widget)"
+    r"(?:[_-]?(?:area|bar|block|box|buttons?|container|content|form|icons?|inner|items?|links?|list|menu|notice|posts?|"
+    r"section|slot|thread|unit|wrap|wrapper|\d+))*(?=\s|$)", re.I)
 NOISE_ROLE = frozenset("navigation banner contentinfo complementary search dialog alert menu menubar toolbar".split())
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+|[^>]*)>|<[!?/][^>]*>|<[a-zA-Z!?/][^>]*\Z",
@@ -54,13 +60,21 @@ SPACE = re.compile(r"\s+")
 
 
 class Element:
-    __slots__ = ("tag", "start", "end", "children", "prose", "core", "noise")
+    __slots__ = ("tag", "start", "end", "children", "prose", "core", "noise", "heading", "paragraphs")
 
     def __init__(self, tag: str, start: int, noise: bool):
         self.tag, self.start, self.end, self.noise = tag, start, start, noise
         self.children: list = []       # elements, and (start, end) of text
         self.prose = tag in PROSE or tag in MAIN     # or holds such an element
         self.core = tag == "h1" or tag in MAIN       # or holds such an element
+        self.heading = tag in ("h1", "main")         # or holds such an element
+        self.paragraphs = 0                          # characters inside its p elements
+
+
+def _lower(html: str) -> str:
+    """``html`` in lower case with every character in its place; a few letters get longer in lower case."""
+    lower = html.lower()
+    return lower if len(lower) == len(html) else "".join(c.lower() if c.isascii() else c for c in html)
 
 
 def _is_noise(tag: str, attributes: str, inside_main: bool) -> bool:
@@ -82,6 +96,7 @@ def parse(html: str) -> Element:
     """The page's elements; inline mark-up is left out and text refers to its place in ``html``."""
     root = Element("#page", 0, False)
     stack, at, lower = [root], 0, None
+    noisy: list[Element] = []
 
     def close(depth: int, end: int) -> None:
         while len(stack) > depth:
@@ -89,6 +104,8 @@ def parse(html: str) -> Element:
             done.end = end
             stack[-1].prose |= done.prose
             stack[-1].core |= done.core
+            stack[-1].heading |= done.heading
+            stack[-1].paragraphs += end - done.start if done.tag == "p" else done.paragraphs
 
     search = TAG.search
     while match := search(html, at):
@@ -104,26 +121,35 @@ def parse(html: str) -> Element:
                     break
             continue
         if tag in RAW:
-            lower = lower or html.lower()
+            if tag == "svg" and match[3].endswith("/"):
+                continue
+            lower = lower or _lower(html)
             end = lower.find("</" + tag, at)
-            at = len(html) if end < 0 or match[3].endswith("/") and tag == "svg" else end
+            at = len(html) if end < 0 else end
             if end >= 0:
                 close_at = html.find(">", at)
                 at = len(html) if close_at < 0 else close_at + 1
             continue
-        if tag in VOID:
+        if tag in VOID or tag in CELLS:
             stack[-1].children.append(None)
-            continue
+            if tag in VOID:
+                continue
         noise = _is_noise(tag, match[3], any(e.tag in MAIN for e in stack))
         if tag in BLOCK or tag == "header" or noise or stack[-1].noise:
             if tag in BLOCK and stack[-1].tag in ("p", "h1", "h2", "h3", "h4", "h5", "h6") or tag == "li" == stack[-1].tag:
                 close(len(stack) - 1, match.start())
             element = Element(tag, match.start(), noise)
+            if noise:
+                noisy.append(element)
             stack[-1].children.append(element)
             stack.append(element)
     if at < len(html):
         stack[-1].children.append((at, len(html)))
     close(1, len(html))
+    for element in noisy:
+        # What holds most of the page's paragraphs, under its heading, is no noise, whatever its name.
+        if (element.heading or element.tag == "form") and 2 * element.paragraphs > root.paragraphs:
+            element.noise = False
     return root
 
 
@@ -215,8 +241,11 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     Blocks are joined by an empty line.  A page without text, or without
     html, gives an empty one.  Pages whose url has no host count as one site.
+    Repeated rows give repeated results, and count once for their site.
     """
-    pages = pages.select("page_id", "url", "html", F.xxhash64("url", "html").alias("key"))
+    id_type = pages.schema["page_id"].dataType
+    # Ids travel as text, since a batch with a null would turn longs into floats.
+    pages = pages.select(F.col("page_id").cast("string"), "url", "html", F.xxhash64("url", "html").alias("key"))
     hashed = saved(pages.mapInPandas(_hashed, "key long, host string, article long, hashes array<long>"), "elements")
     per_host = hashed.groupBy("host").agg(F.countDistinct("article").alias("articles"))
     each = hashed.select("key", "host", "article", F.explode("hashes").alias("hash"))
@@ -225,7 +254,8 @@ def main_text(pages: DataFrame) -> DataFrame:
     found = saved(each.join(templates, ["host", "hash"]).groupBy("key").agg(F.collect_set("hash").alias("templates")), "templates")
     # A small table goes to the pages; a large one meets them in a shuffle.
     found = F.broadcast(found) if found.count() <= BROADCAST_ROWS else found
-    return pages.join(found, "key", "left").mapInPandas(_extracted, "page_id long, url string, text string")
+    texts = pages.join(found, "key", "left").mapInPandas(_extracted, "page_id string, url string, text string")
+    return texts.withColumn("page_id", F.col("page_id").cast(id_type))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

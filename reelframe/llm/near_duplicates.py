@@ -222,7 +222,10 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     grouped, and lead.  Null ids are allowed and sort last.
     """
     docs = docs.select("doc_id", "text", F.md5(F.col("text").cast("binary")).alias("content"))
-    signed = saved(docs.mapInPandas(_signed, "doc_id long, content string, bands array<long>"), "signed")
+    # Ids travel as text, since a batch with a null would turn longs into floats.
+    signed = (docs.withColumn("doc_id", F.col("doc_id").cast("string"))
+              .mapInPandas(_signed, "doc_id string, content string, bands array<long>"))
+    signed = saved(signed.withColumn("doc_id", F.col("doc_id").cast("long")), "signed")
     nodes = saved(signed.filter(F.size("bands") > 0).groupBy("content")
                   .agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
                   .withColumn("node", F.monotonically_increasing_id()), "nodes")

@@ -294,7 +294,10 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY)
                 yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
                 at = end
 
-    return docs.select("doc_id", "text").mapInPandas(cut, "doc_id long, piece int, start long, length long, ids binary")
+    # Ids travel as text, since a batch with a null would turn longs into floats.
+    pieces = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(
+        cut, "doc_id string, piece int, start long, length long, ids binary")
+    return pieces.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def packed_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:

@@ -284,3 +284,39 @@ def test_main_text_of_copied_pages_stays(spark):
 def test_long_attribute_values_are_no_text():
     html = f"""<p>a <i data-state="{'<div>x</div>' * 1000}">b</i> c</p><p title='{'>' * 5000}'>d</p><p title="open>e</p>"""
     assert main_text.extract(html, main_text.parse(html)) == "a b c\n\nd\n\ne"
+
+
+@pytest.mark.parametrize("html, text", [
+    ("<h1>a</h1><svg/><p>b</p>", "a\n\nb"),
+    ("<h1>İİİİİ</h1><script>x</script><p>text</p>", "İİİİİ\n\ntext"),
+    ("<div class='layout no-sidebar'><h1>a</h1><p>b</p></div>", "a\n\nb"),
+    ("<div class='sidebar'><h1>a</h1><p>long text</p></div><div class=sidebar><p>c</p></div>", "a\n\nlong text"),
+    ("<form action=x><p>all of the page</p><form class=search><p>find</p></form></form>", "all of the page"),
+    ("<p class='market-share'>a</p><p class='social-links'>b</p><p class='related-posts wide'>c</p><p>d</p>", "a\n\nd"),
+    ("<table><tr><td>c</td><td>d</td></tr><tr><th>e<th>f</table>", "c d\n\ne f"),
+    ("<article><h1>a</h1><p>b</p></article><section id=comments><p>much longer than the article</p></section>", "a\n\nb")])
+def test_main_text_of_common_layouts(html, text):
+    assert main_text.extract(html, main_text.parse(html)) == text
+
+
+def test_headings_shared_by_some_pages_stay(spark):
+    pages = [(i, "http://site.example/", f"<h1>Page {i}</h1><p>text {i}</p>" + "<h2>Conclusion</h2>" * (i < 6) + f"<p>end {i}</p>"
+              "<div>Our site</div>") for i in range(60)]
+    rows = {r.page_id: r.text for r in main_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert rows[3] == "Page 3\n\ntext 3\n\nConclusion\n\nend 3" and rows[30] == "Page 30\n\ntext 30\n\nend 30"
+
+
+def test_large_ids_keep_their_digits_next_to_null(spark):
+    ids = [2**60 + 1, None, 2**60 + 3]
+    passage = prose(5, 30)
+    docs = documents(spark, [(i, passage) for i in ids]).coalesce(1)
+    assert {r.doc_id for r in near_duplicates.near_duplicate_groups(docs).collect()} == set(ids)
+    assert {r.group_id for r in near_duplicates.near_duplicate_groups(docs).collect()} == {2**60 + 1}
+    items = spark.createDataFrame([(i, passage) for i in ids], "item_id long, text string").coalesce(1)
+    hits = decontamination.benchmark_hits(docs, items).collect()
+    assert {r.doc_id for r in hits} == set(ids) and hits[0]["items"] == [str(2**60 + 1), str(2**60 + 3)]
+    assert {r.doc_id for r in packing.packed_documents(docs, packing.default_tokenizer()).collect()} == set(ids)
+    pages = spark.createDataFrame([(i, "u", f"<p>{i}") for i in ids] * 2, "page_id long, url string, html string").coalesce(1)
+    got = main_text.main_text(pages.withColumn("text", pages.url)).collect()
+    assert Counter((r.page_id, r.text) for r in got) == Counter((i, str(i)) for i in ids * 2)
+    assert main_text.main_text(pages.limit(0)).count() == 0
