@@ -165,5 +165,5 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without those that hold a benchmark window; all columns stay."""
     bad = benchmark_hits(docs, benchmark).filter(F.size("spans") > 0).select("content").distinct()
-    return (docs.select(F.struct(*docs.columns).alias("row"), F.md5(F.col("text").cast("binary")).alias("content"))
+    return (docs.select(F.struct("*").alias("row"), F.md5(F.col("text").cast("binary")).alias("content"))
             .join(bad, "content", "left_anti").select("row.*"))

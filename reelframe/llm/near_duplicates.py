@@ -264,7 +264,7 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     worded = F.coalesce(F.col("text").rlike(WORD), F.lit(False))
     followers = near_duplicate_groups(docs).filter("not leader").select("content").distinct()
     kept = (docs.filter(worded)
-            .select(F.md5(F.col("text").cast("binary")).alias("content"), F.struct(*docs.columns).alias("row"))
+            .select(F.md5(F.col("text").cast("binary")).alias("content"), F.struct("*").alias("row"))
             .groupBy("content").agg(F.min_by("row", F.struct(F.col("row.doc_id").isNull(), "row.doc_id")).alias("row"))
             .join(followers, "content", "left_anti").select("row.*"))
     return kept.unionByName(docs.filter(~worded))

@@ -178,9 +178,10 @@ def graded(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     A text without words gets the grade of an empty feature set.  Without any
     rated document nothing can be judged: the grades are null and all is kept.
+    Columns that already have one of these names are replaced.
     """
     sample = rated_sample(docs, labels)
-    columns = [c for c in docs.columns if c not in ("expected_grade", "good_probability", "keep")]
+    columns = [F.col(f"`{c}`") for c in docs.columns if c not in ("expected_grade", "good_probability", "keep")]
     if sample.empty:
         return docs.select(*columns, F.lit(None).cast("double").alias("expected_grade"),
                            F.lit(None).cast("double").alias("good_probability"), F.lit(True).alias("keep"))

@@ -70,9 +70,10 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
 
     ``docs`` needs ``doc_id`` and ``text``; other columns pass through.  A
     text that is all repeated becomes empty, a null text stays null.  Rows
-    that repeat both id and text count as one document and stay alike.
+    that repeat both id and text count as one document and stay alike.  A
+    column that is already called ``removed_lines`` is replaced.
     """
-    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text", F.xxhash64("text").alias("text_hash"))
     lines = (rows.select(*DOC, F.posexplode(_split()).alias("place", "line"))
              .select(*DOC, "place", F.regexp_count("line", F.lit(r"\S+")).alias("words"),
                      F.unhex(F.sha2(F.rtrim("line", F.lit(" \t\r\n")), 256)).alias("line")).filter("words > 0"))
@@ -89,7 +90,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     joined = joined.withColumn("rest", F.when(F.col("gone").isNotNull(), F.col("rest")))
     text = F.coalesce("rest", "text")
     gone = F.when(F.col("rest").isNull(), 0).otherwise(_lines("text") - _lines("rest"))
-    return joined.select(*(text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns),
+    return joined.select(*(text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c != "removed_lines"),
                          gone.alias("removed_lines"))
 
 
