@@ -21,9 +21,9 @@ import os
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import lru_cache
 from hashlib import sha256
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -82,14 +82,10 @@ def pair_keys(a, b) -> np.ndarray:
     return (np.asarray(a, np.uint64) << np.uint64(32)) | np.asarray(b, np.uint64)
 
 
-@dataclass(slots=True)
-class Word:
-    """The alignment of one word with the space before it."""
-
-    a: int                # tokens of the first tokenizer
-    b: int
-    links: np.ndarray     # numbers of the linked pairs
-    groups: str | None
+# The alignment of one word with the space before it: tokens of the first and of the second tokenizer, numbers of the
+# linked pairs as little-endian 32-bit integers, and the groups of ids as text.  Plain values keep a process that
+# remembers many words small.
+Word = tuple[int, int, bytes, str | None]
 
 
 class Aligner:
@@ -117,36 +113,37 @@ class Aligner:
         b = np.array(self.second.encode(text))
         exact = [w.encode("utf-8", "replace") for w in (" .", *words)]
         whole = b"".join(exact)
+        a_ids, b_ids = a.tolist(), b.tolist()
         a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
         is_end = np.zeros(len(whole) + 1, bool)
         is_end[a_ends[a_ends <= len(whole)]] = True
         links = b_ends[is_end[np.minimum(b_ends, len(whole))]]
         ends = np.cumsum([len(w) for w in exact])
         at = np.searchsorted(links, ends)
-        if (at[-1] == len(links) or (links[at] != ends).any() or b"".join([self.a_tokens[i] for i in a]) != whole
-                or b"".join([self.b_tokens[i] for i in b]) != whole):
+        if (at[-1] == len(links) or (links[at] != ends).any() or b"".join(map(self.a_tokens.__getitem__, a_ids)) != whole
+                or b"".join(map(self.b_tokens.__getitem__, b_ids)) != whole):
             half = len(words) // 2
             return self.align(words[:half]) + self.align(words[half:]) if half else [None]
 
         i, j = np.searchsorted(a_ends, links), np.searchsorted(b_ends, links)
-        numbers = self.pairs.lookup(pair_keys(a[i], b[j]))
+        numbers = self.pairs.lookup(pair_keys(a[i], b[j])).astype("<i4").tobytes()
         sizes = zip(np.diff(i[at]).tolist(), np.diff(j[at]).tolist())
         at = (at + 1).tolist()
         if not self.spelled:
-            return [Word(*size, numbers[start:end], None) for size, start, end in zip(sizes, at, at[1:])]
-        a_text, b_text, i, j = list(map(str, a.tolist())), list(map(str, b.tolist())), (i + 1).tolist(), (j + 1).tolist()
+            return [(*size, numbers[4 * start:4 * end], None) for size, start, end in zip(sizes, at, at[1:])]
+        a_text, b_text, i, j = list(map(str, a_ids)), list(map(str, b_ids)), (i + 1).tolist(), (j + 1).tolist()
         groups = [(a_text[k - 1] if k - h == 1 else ",".join(a_text[h:k])) + "|"
                   + (b_text[n - 1] if n - m == 1 else ",".join(b_text[m:n]))
                   for h, k, m, n in zip([0, *i], i, [0, *j], j)]
-        return [Word(*size, numbers[start:end], ";".join(groups[start:end])) for size, start, end in zip(sizes, at, at[1:])]
+        return [(*size, numbers[4 * start:4 * end], ";".join(groups[start:end])) for size, start, end in zip(sizes, at, at[1:])]
 
     def learn(self, words: set[str]) -> None:
         """Aligns the words not known yet: those that end in white space alone, the others together."""
         if len(self.words) > WORD_LIMIT:
             self.older, self.words = self.words, {}
-        unseen = words - self.words.keys()
-        new = unseen - self.older.keys()
-        self.words.update((w, self.older[w]) for w in unseen - new)
+        unseen = [w for w in words if w not in self.words]
+        new = [w for w in unseen if w not in self.older]
+        self.words.update((w, self.older[w]) for w in unseen if w in self.older)
         spaced = [w for w in new if w[-1].isspace()]
         joined = [w for w in new if not w[-1].isspace()]
         for some in [[w] for w in spaced] + ([joined] if joined else []):
@@ -155,7 +152,7 @@ class Aligner:
     def texts(self, texts: list[str]) -> list[list[str]]:
         """The words of each text, all known; none for a text that a tokenizer doesn't keep exactly."""
         cut = [WORD.findall(" " + t) if t else [] for t in texts]
-        distinct = {w for words in cut for w in words}
+        distinct = set().union(*cut)
         self.learn(distinct)
         changed = {w for w in distinct if self.words[w] is None}
         return [[] if changed and not changed.isdisjoint(words) else words for words in cut]
@@ -191,11 +188,10 @@ class Alignment:
             for batch in batches:
                 texts = [t or "" for t in batch.column("text").to_pylist()]
                 for start, end in text_slices(texts):
-                    seen = Counter(w for words in aligner.texts(texts[start:end]) for w in words)
-                    links = [aligner.words[w].links for w in seen]
-                    if links:
-                        times = np.repeat(np.fromiter(seen.values(), np.int64, len(seen)), [len(x) for x in links])
-                        np.add.at(counts, np.concatenate(links), times)
+                    seen = Counter(chain.from_iterable(aligner.texts(texts[start:end])))
+                    links = [aligner.words[w][2] for w in seen]
+                    times = np.repeat(np.fromiter(seen.values(), np.int64, len(seen)), [len(x) // 4 for x in links])
+                    np.add.at(counts, np.frombuffer(b"".join(links), "<i4"), times)
             yield pa.RecordBatch.from_pydict({"counts": [counts.tobytes()]})
 
         vectors = docs.select("text").mapInArrow(count, "counts binary").rdd.map(lambda row: np.frombuffer(row.counts, np.int64))
@@ -224,17 +220,22 @@ class Alignment:
 
             def columns(texts: list[str]) -> dict[str, list]:
                 texts = aligner.texts(texts)
-                known = {w: i for i, w in enumerate(dict.fromkeys(w for words in texts for w in words))}
-                words = [aligner.words[w] for w in known]
-                links = np.concatenate([w.links for w in words]) if words else np.zeros(0, np.int64)
-                ends = np.cumsum([0] + [len(w.links) for w in words])
-                sums = [np.concatenate(([0], np.cumsum(x[links])))[ends] for x in (best.astype(np.int64), counts)]
-                facts = np.array([[w.a for w in words], [w.b for w in words], np.diff(ends), np.diff(ends),
-                                  *map(np.diff, sums)], np.int64)
-                totals = [facts[:, [known[w] for w in text]].sum(axis=1).tolist() if text else [0] * 6 for text in texts]
-                groups = [sha256(";".join([aligner.words[w].groups for w in text]).encode()).hexdigest() if text else ""
-                          for text in texts]
-                return dict(zip(COLUMNS.names, [*map(list, zip(*totals)), groups]))
+                known = {w: i for i, w in enumerate(set().union(*texts))}
+                a, b, links, groups = zip(*[aligner.words[w] for w in known]) if known else ((), (), (), ())
+                ends = np.cumsum([0] + [len(x) // 4 for x in links])
+                pairs = np.frombuffer(b"".join(links), "<i4")
+                sums = [np.diff(np.concatenate(([0], np.cumsum(x[pairs])))[ends]) for x in (best.astype(np.int64), counts)]
+                facts = np.array([a, b, np.diff(ends), np.diff(ends), *sums], np.int64)
+                # The words of all texts in a row; each text's totals are differences of running sums.
+                words = np.fromiter(map(known.__getitem__, chain.from_iterable(texts)), np.int64)
+                running = np.zeros((len(facts), len(words) + 1), np.int64)
+                np.cumsum(facts[:, words], axis=1, out=running[:, 1:])
+                text_ends = np.cumsum([0] + [len(t) for t in texts])
+                totals = np.diff(running[:, text_ends], axis=1).tolist()
+                at = words.tolist()
+                spelled = [sha256(";".join([groups[i] for i in at[start:end]]).encode()).hexdigest() if end > start else ""
+                           for start, end in zip(text_ends.tolist(), text_ends[1:].tolist())]
+                return dict(zip(COLUMNS.names, [*totals, spelled]))
 
             yield from add_columns(batches, "text", columns, COLUMNS)
 
