@@ -14,6 +14,7 @@ from the tables it started with, and a delivery loaded before changes nothing.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +22,12 @@ from pyspark.sql import functions as F
 from reelframe.operators import features, quality
 from reelframe.operators.labeling import rating_stats
 from reelframe.operators.merge import upsert_catalog
-from reelframe.plans.catalog_feed import PARSED_CTE
+from reelframe.plans.catalog_feed import PARSED_CTE, catalog_feed_upsert
 from reelframe.session import RECOMMENDED_CONF, materialize, work_dir
-from reelframe.sources import feed, snapshots, tables
+from reelframe.sources import buckets, feed, snapshots, tables
 
+# Tags and ratings from this moment on are the delivery that refreshes a stored feature table.
+CUT = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 TAG_COLUMNS = ("userId", "movieId", "tag", "timestamp")
 
 
@@ -124,6 +127,27 @@ def load_delivery(spark: SparkSession, base_dir: str) -> DataFrame:
                 tables.tags(spark, base_dir))
 
 
+def refresh_features(path: str, catalog: DataFrame, tags: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Brings the feature table stored at ``path`` up to date, rewriting only buckets with an added or changed movie.
+
+    Returns those movies.  A label may change without new rows for its
+    movie, because the thresholds move with all ratings.
+    """
+    table = features.feature_table(catalog, tags, ratings, materialize(rating_stats(ratings)))
+    return buckets.update_table(table, path, "movieId")
+
+
+def refresh_feature_table(spark: SparkSession, base_dir: str, cut: dt.datetime = CUT) -> DataFrame:
+    """What the feed and all tags and ratings from ``cut`` on change in a feature table stored before them."""
+    movies, tags, ratings = tables.movies(spark, base_dir), tables.tags(spark, base_dir), tables.ratings(spark, base_dir)
+    early = F.col("timestamp") < F.lit(cut)
+    before = ratings.where(early)
+    path = buckets.write_table(
+        features.feature_table(movies, tags.where(early), before, materialize(rating_stats(before))),
+        work_dir(spark, "stored-features"), "movieId")
+    return refresh_features(path, catalog_feed_upsert(spark, base_dir), tags, ratings)
+
+
 LOAD_DELIVERY_SQL = f"""
 WITH {PARSED_CTE},
 keys AS (SELECT movieId FROM movies UNION SELECT CAST(f1 AS BIGINT) FROM parsed WHERE reason IS NULL),

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from reelframe.plans import delivery
-from reelframe.sources import snapshots
+from reelframe.sources import buckets, snapshots
 
 from tests import fixture_tables as fx
 
@@ -80,3 +80,25 @@ def test_a_load_that_stopped_halfway_is_repeated(spark, store, monkeypatch):
     assert snapshots.latest_version(spark, f"{store}/outcomes") is None
     assert outcomes(delivery.load(spark, store, "monday", *inputs(spark))) == EXPECTED
     assert len(contents(spark, store)["ratings"]) == 2
+
+
+def test_refresh_rewrites_only_buckets_with_a_changed_movie(spark, tmp_path):
+    movies, tags, ratings = fx.movies(spark), fx.tags(spark), fx.ratings(spark)
+    path = buckets.write_table(delivery.features.feature_table(movies, tags, ratings), str(tmp_path / "features"), "movieId")
+
+    def files():
+        return {f: f.stat().st_mtime_ns for f in (tmp_path / "features").glob("bucket=*/*.parquet")}
+
+    first = files()
+    assert delivery.refresh_features(path, movies, tags, ratings).count() == 0 and files() == first
+    # Movie 3 gets a new title and another tag; movie 5 had no tags before.
+    catalog = movies.where("movieId != 3").union(spark.createDataFrame([(3, "Gamma II", "Unlisted")], movies.schema))
+    more = tags.union(spark.createDataFrame([(1, 3, "dark", T), (1, 5, "slow", T)], tags.schema))
+    changes = {r.movieId: (r.change, r.changed_columns) for r in delivery.refresh_features(path, catalog, more, ratings).collect()}
+    assert changes == {3: ("changed", ["title", "tCount", "dark"]), 5: ("added", [])}
+    kept = {f for f in first if f in files()}
+    assert kept and len(first) - len(kept) <= 2
+    want = delivery.features.feature_table(catalog, more, ratings)
+    assert sorted(map(repr, buckets.read_table(want, path).collect())) == sorted(map(repr, want.collect()))
+    second = files()
+    assert delivery.refresh_features(path, catalog, more, ratings).count() == 0 and files() == second
