@@ -63,10 +63,3 @@ def upsert_catalog(catalog: DataFrame, feed_records: DataFrame) -> DataFrame:
         F.when(fed, F.col("f_title")).otherwise(F.col("title")).alias("title"),
         F.when(fed, F.col("f_genres")).otherwise(F.col("genres")).alias("genres"),
         F.when(fed, F.lit("feed")).otherwise(F.coalesce("source", F.lit("catalog"))).alias("source"))
-
-
-def replace_rows(table: DataFrame, changed: DataFrame, keys) -> DataFrame:
-    """``table`` with the rows of ``changed`` replacing those with the same keys, or added."""
-    keys = list(keys)
-    kept = table.join(changed.select(*keys), keys, "left_anti")
-    return kept.unionByName(changed.select(*table.columns))

@@ -14,7 +14,7 @@ from reelframe.functions.columns import valid_rating
 from reelframe.functions.vocab import GENRES, TAG_TERMS
 from reelframe.operators import quality
 from reelframe.session import work_dir
-from reelframe.sources import snapshots, tables
+from reelframe.sources import changes, snapshots, tables
 
 
 def split_ratings(ratings: DataFrame, movies: DataFrame, output: str) -> tuple[str, str]:
@@ -174,38 +174,30 @@ GROUP BY v.term, t.tag
 """
 
 
-def merge_latest(table: DataFrame | None, batch: DataFrame, movies: DataFrame) -> DataFrame:
-    """The latest-rating table after merging one batch of deliveries.
-
-    New pairs insert, later timestamps replace, and stale or repeated rows
-    change nothing: the winner per pair over table and batch is the same
-    max as over all rows ever merged.
-    """
-    valid = batch.where(valid_rating("rating")).select(*quality.RATING_COLUMNS)
-    rows = valid if table is None else table.select(*quality.RATING_COLUMNS).unionByName(valid)
-    # Reduce per pair first (a shuffle keyed on the pair), then check the
-    # catalog on one row per pair; stored rows always pass the check.
-    latest = quality.latest_per_pair(rows, count_name=None)
-    return latest.join(movies.select("movieId"), "movieId", "left_semi").select(*quality.RATING_COLUMNS)
+PAIR = ["userId", "movieId"]
+LATEST = ["timestamp", "rating"]
 
 
 def merge_latest_batches(spark: SparkSession, root: str, batches, movies: DataFrame) -> int:
-    """Merges batches in order into the keyed snapshot table at ``root``; returns its version.
+    """Merges batches in order into the keyed table at ``root``; returns its version.
 
-    Batch i becomes version i + 1.  A restarted run skips the batches
-    already committed and resumes at the first unmerged one; merging a
-    committed batch again is a no-op.  Without any batch the table is an
-    empty version 0.
+    Batch i becomes version i + 1, which holds the batch's latest valid
+    rating per user and catalog movie.  New pairs insert, later timestamps
+    replace, and stale or repeated rows change nothing.  A restarted run
+    skips the batches already committed and resumes at the first unmerged
+    one.  Without any batch the table is an empty version 0.
     """
-    done = snapshots.latest_version(spark, root) or 0
-    if not batches and snapshots.latest_version(spark, root) is None:
+    done = snapshots.latest_version(spark, root)
+    if not batches and done is None:
         empty = spark.createDataFrame([], "userId long, movieId long, rating double, timestamp timestamp")
-        snapshots.write_version(empty, root, 0)
-    for i, batch in enumerate(batches):
-        version = i + 1
-        if version <= done:
-            continue
-        prev = snapshots.read_version(spark, root, done) if done else None
-        snapshots.write_version(merge_latest(prev, batch, movies), root, version, overwrite=True)
-        done = version
-    return done
+        changes.write_changes(empty, root, 0, PAIR, LATEST)
+    for version, batch in enumerate(batches, 1):
+        if version > (done or 0):
+            latest = quality.ratings_latest(batch, movies).select(*quality.RATING_COLUMNS)
+            changes.write_changes(latest, root, version, PAIR, LATEST)
+    return max(done or 0, len(batches))
+
+
+def read_latest_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """The latest-rating table that ``merge_latest_batches`` keeps at ``root``."""
+    return changes.read_table(spark, root, PAIR, LATEST)

@@ -23,17 +23,27 @@ def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/v={version:09d}"
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """The committed version numbers under ``root``, ascending."""
+def is_committed(spark: SparkSession, root: str, version: int) -> bool:
+    marker, fs = _fs(spark, f"{version_path(root, version)}/_SUCCESS")
+    return fs.exists(marker)
+
+
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files under ``path``."""
+    p, fs = _fs(spark, path)
+    return fs.getContentSummary(p).getLength()
+
+
+def committed_versions(spark: SparkSession, root: str, after: int = -1) -> list[int]:
+    """The committed version numbers above ``after`` under ``root``, ascending."""
     p, fs = _fs(spark, root)
     if not fs.exists(p):
         return []
     out = []
     for status in fs.listStatus(p):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v="):
-            marker, mfs = _fs(spark, f"{status.getPath().toString()}/_SUCCESS")
-            if mfs.exists(marker):
+        if status.isDirectory() and name.startswith("v=") and int(name[2:]) > after:
+            if is_committed(spark, root, int(name[2:])):
                 out.append(int(name[2:]))
     return sorted(out)
 

@@ -2,19 +2,19 @@
 
 Every job reads new Parquet files of a folder as micro-batches
 (``maxFilesPerTrigger`` files each), keeps its running state in Spark's
-state store where an aggregate carries it, and merges the rows each
-batch changes into a keyed snapshot table through an exactly-once
-``foreachBatch`` sink.  Offsets and state live in the job's checkpoint
-folder, so a stopped job restarts where it left off, without losing or
-double-counting rows.
+state store where an aggregate carries it, and adds the rows that each
+batch changes to a keyed table through an exactly-once ``foreachBatch``
+sink.  What a batch writes follows the batch, not the table.  Offsets and
+state live in the job's checkpoint folder, so a stopped job restarts where
+it left off, without losing or double-counting rows.
 
 Each ``run_*`` function starts the query and, with the default
 ``available_now=True``, processes everything present and returns when
 caught up; with ``available_now=False`` it returns the running query.
-Read the current output with ``snapshots.read_latest`` on the output
-folder.  No stateful aggregate here has a watermark: late rows must still
-update their movie or month, and each state is bounded by the number of
-keys of the output itself.
+Read the current output with ``changes.read_table`` on the output folder
+and its key, where the function names no other way.  No stateful aggregate
+here has a watermark: late rows must still update their movie or month, and
+no state row grows with its key's rows.
 """
 
 from __future__ import annotations
@@ -27,9 +27,9 @@ from pyspark.sql.streaming import StreamingQuery
 from reelframe.functions.columns import utc_month_start, valid_rating
 from reelframe.functions.vocab import GENRE_COLUMNS, TAG_COLUMNS
 from reelframe.operators import explore, features, labeling, quality
-from reelframe.operators.merge import replace_rows
-from reelframe.sources import feed, snapshots
-from reelframe.streaming.sinks import keyed_snapshot_sink, write_batch
+from reelframe.operators.merge import last_record_per_key, upsert_catalog
+from reelframe.sources import changes, feed, snapshots
+from reelframe.streaming.sinks import keyed_sink, write_batch
 
 RATINGS_SCHEMA = T.StructType([
     T.StructField("userId", T.LongType()), T.StructField("movieId", T.LongType()),
@@ -66,7 +66,7 @@ def run_rating_stats(spark: SparkSession, source: str, output: str, checkpoint:
                      files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
     """Keeps per-movie rating stats at ``output``; each batch replaces the movies it changed."""
     stats = streaming_rating_stats(file_stream(spark, source, RATINGS_SCHEMA, files_per_batch))
-    return _start(stats, keyed_snapshot_sink(output, ["movieId"]), checkpoint, "update",
+    return _start(stats, keyed_sink(output, ["movieId"]), checkpoint, "update",
                   available_now, "rating_stats")
 
 
@@ -74,27 +74,33 @@ def run_quadrant_labels(spark: SparkSession, source: str, output: str, checkpoin
                         files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
     """Keeps the four-class labels at ``output/labels``, recomputed when thresholds move.
 
-    The per-movie stats are merged into ``output/stats``; after every
-    batch the labels of all movies are derived again from them, since a
-    new rating moves both global thresholds.
+    The per-movie stats are kept in ``output/stats``; after every batch the
+    labels of all movies are derived again from them, since a new rating
+    moves both global thresholds, and those that changed are written.
     """
     def relabel(stats: DataFrame, version: int) -> None:
         labels = labeling.with_labels(stats).select("movieId", "label")
-        snapshots.write_version(labels, f"{output}/labels", version, overwrite=True)
+        changes.write_difference(labels, f"{output}/labels", version, ["movieId"])
 
     stats = streaming_rating_stats(file_stream(spark, source, RATINGS_SCHEMA, files_per_batch))
-    return _start(stats, keyed_snapshot_sink(f"{output}/stats", ["movieId"], after=relabel),
+    return _start(stats, keyed_sink(f"{output}/stats", ["movieId"], after=relabel),
                   checkpoint, "update", available_now, "quadrant_labels")
 
 
 def run_tag_sets(spark: SparkSession, source: str, output: str, checkpoint: str,
                  files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Keeps each movie's distinct tags (sorted) and tCount at ``output``."""
-    tags = file_stream(spark, source, TAGS_SCHEMA, files_per_batch)
-    sets = tags.groupBy("movieId").agg(F.collect_set("tag").alias("tags"))
-    shaped = sets.select("movieId", F.array_sort("tags").alias("tags"),
-                         F.array_size("tags").alias("tCount"))
-    return _start(shaped, keyed_snapshot_sink(output, ["movieId"]), checkpoint, "update",
+    """Keeps each movie's distinct tags (sorted) and tCount at ``output/sets``.
+
+    The state holds one row per distinct (movieId, tag) pair.  New pairs are
+    kept in ``output/pairs``, from which the sets of their movies are built.
+    """
+    def rebuild(pairs: DataFrame, version: int) -> None:
+        new = snapshots.read_version(spark, f"{output}/pairs", version)
+        sets = features.movie_tag_sets(changes.rows_of(pairs, new, ["movieId"]))
+        changes.write_difference(sets, f"{output}/sets", version, ["movieId"])
+
+    pairs = file_stream(spark, source, TAGS_SCHEMA, files_per_batch).select("movieId", "tag").dropDuplicates()
+    return _start(pairs, keyed_sink(f"{output}/pairs", ["movieId", "tag"], after=rebuild), checkpoint, "append",
                   available_now, "tag_sets")
 
 
@@ -111,7 +117,7 @@ def run_most_tagged(spark: SparkSession, source: str, movies: DataFrame, output:
 
     tags = file_stream(spark, source, TAGS_SCHEMA, files_per_batch)
     counts = explore.key_counts(tags)
-    return _start(counts, keyed_snapshot_sink(f"{output}/counts", ["movieId"], after=top),
+    return _start(counts, keyed_sink(f"{output}/counts", ["movieId"], after=top),
                   checkpoint, "update", available_now, "most_tagged")
 
 
@@ -125,53 +131,42 @@ def run_monthly_rating_counts(spark: SparkSession, source: str, output: str, che
     ratings = file_stream(spark, source, RATINGS_SCHEMA, files_per_batch)
     months = ratings.groupBy(utc_month_start(F.col("timestamp")).alias("month_start")).agg(
         F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("avg_rating"))
-    return _start(months, keyed_snapshot_sink(output, ["month_start"]), checkpoint, "update",
+    return _start(months, keyed_sink(output, ["month_start"]), checkpoint, "update",
                   available_now, "monthly_rating_counts")
 
 
+STATE_KEYS = ["movieId", "is_tag", "tag"]
+
+
 def _movie_state(tags: DataFrame, ratings: DataFrame) -> DataFrame:
-    """One running row per movieId over both streams: tag set, rating stats and presence flags."""
-    t = tags.select("movieId", "tag", F.lit(None).cast("double").alias("rating"), F.lit(True).alias("is_tag"))
-    r = ratings.select("movieId", F.lit(None).cast("string").alias("tag"), "rating", F.lit(False).alias("is_tag"))
-    both = t.unionByName(r)
-    return both.where(F.col("movieId").isNotNull()).groupBy("movieId").agg(
-        F.collect_set("tag").alias("tag_set"),
-        F.max("is_tag").alias("has_tags"),
-        F.max(~F.col("is_tag")).alias("has_ratings"),
-        F.avg(F.when(~F.col("is_tag"), F.col("rating"))).alias("ratingAvg"),
-        F.count(F.when(~F.col("is_tag"), F.col("rating"))).alias("ratingCount"))
+    """Running rows over both streams: one per distinct (movieId, tag) pair and one with each movie's rating stats."""
+    t = tags.select("movieId", F.lit(True).alias("is_tag"), "tag", F.lit(None).cast("double").alias("rating"))
+    r = ratings.select("movieId", F.lit(False).alias("is_tag"), F.lit(None).cast("string").alias("tag"), "rating")
+    return t.unionByName(r).where(F.col("movieId").isNotNull()).groupBy(*STATE_KEYS).agg(
+        F.avg("rating").alias("ratingAvg"), F.count("rating").alias("ratingCount"))
 
 
 def features_from_state(state: DataFrame, movies: DataFrame) -> DataFrame:
-    """The 44-column feature table from the per-movie streaming state and the catalog."""
-    stats = state.where(F.col("has_ratings")).select("movieId", "ratingAvg", "ratingCount")
-    labels = labeling.with_labels(stats).select("movieId", "label")
-    tag_side = state.where(F.col("has_tags")).select(
-        "movieId", F.array_size("tag_set").cast("int").alias("tCount"),
-        *[F.coalesce(F.array_contains("tag_set", F.lit(term)).cast("double"), F.lit(0.0)).alias(name)
-          for term, name in TAG_COLUMNS.items()])
-    genres = features.genre_flags(movies, keep=("movieId", "title"))
-    joined = genres.join(tag_side, "movieId").join(labels, "movieId")
-    return joined.select("movieId", "title", "label", "gCount", "tCount",
-                         *GENRE_COLUMNS.values(), *TAG_COLUMNS.values())
+    """The 44-column feature table from the streaming state and the catalog."""
+    stats = state.where(~F.col("is_tag")).select("movieId", "ratingAvg", "ratingCount")
+    return features.feature_table(movies, state.where("is_tag"), ratings=None, stats=stats)
 
 
 def run_feature_table(spark: SparkSession, tags_source: str, ratings_source: str, movies: DataFrame,
                       output: str, checkpoint: str, files_per_batch: int = 1,
                       available_now: bool = True) -> StreamingQuery:
-    """Keeps the feature table at ``output/features``, rewritten after every batch.
+    """Keeps the feature table at ``output/features``; every batch writes the movies whose features changed.
 
-    Both streams feed one aggregate keyed by movieId; its changed rows are
-    merged into ``output/state``, from which labels (with thresholds over
-    all rated movies), counts and flags are derived.
+    Both streams feed one aggregate; its changed rows are kept in
+    ``output/state``, from which labels (with thresholds over all rated
+    movies), counts and flags are derived.
     """
     def derive(state: DataFrame, version: int) -> None:
-        snapshots.write_version(features_from_state(state, movies), f"{output}/features", version,
-                                overwrite=True)
+        changes.write_difference(features_from_state(state, movies), f"{output}/features", version, ["movieId"])
 
     state = _movie_state(file_stream(spark, tags_source, TAGS_SCHEMA, files_per_batch),
                          file_stream(spark, ratings_source, RATINGS_SCHEMA, files_per_batch))
-    return _start(state, keyed_snapshot_sink(f"{output}/state", ["movieId"], after=derive),
+    return _start(state, keyed_sink(f"{output}/state", STATE_KEYS, after=derive),
                   checkpoint, "update", available_now, "feature_table")
 
 
@@ -204,57 +199,47 @@ def run_ratings_latest(spark: SparkSession, source: str, movies: DataFrame, outp
     is.  Catalog membership is the same for every row of a pair, so it is
     checked on each batch's changed pairs in the sink.
     """
-    sink = keyed_snapshot_sink(output, ["userId", "movieId"])
+    sink = keyed_sink(output, ["userId", "movieId"])
     keys = movies.select("movieId")
 
     def merge_known(batch: DataFrame, batch_id: int) -> None:
-        sink(batch.join(keys, "movieId", "left_semi"), batch_id)
+        sink(batch.join(keys, "movieId", "left_semi").select(*batch.columns), batch_id)
 
     ratings = file_stream(spark, source, RATINGS_SCHEMA, files_per_batch)
     latest = quality.latest_per_pair(ratings.where(valid_rating("rating")), count_name=None)
     return _start(latest, merge_known, checkpoint, "update", available_now, "ratings_latest")
 
 
-def merge_feed_records(catalog: DataFrame, records: DataFrame) -> DataFrame:
-    """Catalog rows (with the line_no of their last record) updated by newer feed records.
-
-    A record wins over the stored row only with a larger line_no, so
-    batches may arrive in any order.
-    """
-    latest = records.groupBy("movieId").agg(F.max(F.struct("line_no", "title", "genres")).alias("w")).select(
-        "movieId", F.col("w.line_no").alias("line_no"), F.col("w.title").alias("title"),
-        F.col("w.genres").alias("genres"))
-    current = catalog.join(latest.select("movieId", F.col("line_no").alias("new_no")), "movieId", "inner")
-    stale = current.where(F.col("line_no").isNotNull() & (F.col("line_no") >= F.col("new_no"))).select("movieId")
-    winners = (latest.join(stale, "movieId", "left_anti")
-               .select("movieId", "title", "genres", F.lit("feed").alias("source"), "line_no"))
-    return replace_rows(catalog, winners, ["movieId"])
+def seed_feed_catalog(movies: DataFrame, output: str) -> None:
+    """Writes the starting catalog to ``output/catalog``."""
+    snapshots.write_version(movies.select("movieId", "title", "genres"), f"{output}/catalog", 0)
 
 
-def seed_feed_catalog(movies: DataFrame, output: str) -> None:
-    """Writes the starting catalog as version 0 of ``output``."""
-    snapshots.write_version(
-        movies.select("movieId", "title", "genres", F.lit("catalog").alias("source"),
-                      F.lit(None).cast("bigint").alias("line_no")), output, 0)
+def read_catalog(spark: SparkSession, output: str) -> DataFrame:
+    """The starting catalog with the feed records kept at ``output`` applied to it."""
+    records = changes.read_table(spark, f"{output}/records", ["movieId"], ["line_no"])
+    if records is None:
+        records = spark.createDataFrame([], "movieId bigint, title string, genres string, line_no bigint")
+    return upsert_catalog(snapshots.read_version(spark, f"{output}/catalog", 0), records)
 
 
 def run_catalog_upsert(spark: SparkSession, source: str, output: str, checkpoint: str,
                        files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Applies streamed feed lines to the catalog at ``output/catalog`` (seeded as version 0)
-    and writes rejected lines with their reason to ``output/quarantine``."""
+    """Keeps each movie's last feed record at ``output/records`` and writes rejected lines
+    with their reason to ``output/quarantine``.
+
+    The record with the largest line_no wins, so batches may arrive in any
+    order.  ``read_catalog`` gives the resulting catalog.
+    """
+    sink = keyed_sink(f"{output}/records", ["movieId"], order=["line_no"])
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         parsed = feed.parse_lines(batch).persist()
         try:
             write_batch(feed.rejects(parsed), f"{output}/quarantine", batch_id)
-            sink = keyed_snapshot_sink(f"{output}/catalog", ["movieId"], merge=merge_feed_records)
-            sink(feed.records(parsed), batch_id)
+            sink(last_record_per_key(feed.records(parsed), "movieId", "line_no", ["title", "genres"]), batch_id)
         finally:
             parsed.unpersist()
 
     lines = file_stream(spark, source, FEED_SCHEMA, files_per_batch)
     return _start(lines, apply, checkpoint, "append", available_now, "catalog_upsert")
-
-
-def catalog_view(table: DataFrame) -> DataFrame:
-    """The merged catalog without the bookkeeping line_no column."""
-    return table.select("movieId", "title", "genres", "source")

@@ -1,11 +1,11 @@
 """Exactly-once sinks for streaming jobs, built on ``foreachBatch``.
 
-A keyed sink keeps a table as numbered snapshots (see
-``reelframe.sources.snapshots``).  Micro-batch ``b`` writes version
-``b + 1``: the previous version with the batch's rows replacing those of
-the same keys.  A batch replayed after a restart finds its version
-already committed and leaves it as it is, so together with the stream's
-offset checkpoint every row is applied exactly once.
+A keyed sink keeps a table as the changes of each micro-batch (see
+``reelframe.sources.changes``).  Micro-batch ``b`` writes version
+``b + 1``, which holds just the batch's rows.  A batch replayed after a
+restart finds its version already committed and leaves it as it is, so
+together with the stream's offset checkpoint every row is applied exactly
+once.
 
 An append sink writes each micro-batch to its own ``batch=<b>`` folder,
 overwriting a partial earlier attempt of the same batch.
@@ -17,43 +17,31 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from reelframe.operators.merge import replace_rows
-from reelframe.sources import snapshots
+from reelframe.sources import changes, snapshots
 
 
-def keyed_snapshot_sink(root: str, keys, merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
-                        after: Callable[[DataFrame, int], None] | None = None):
-    """A foreachBatch function merging each batch into the snapshot table at ``root``.
+def keyed_sink(root: str, keys, order=(), after: Callable[[DataFrame, int], None] | None = None):
+    """A foreachBatch function adding each batch to the keyed table at ``root``.
 
-    ``merge(previous, batch)`` builds the next version (default: replace
-    rows by ``keys``).  ``after(table, version)`` runs once the version
-    is committed, for derived outputs.
+    A batch holds all rows of its keys; they replace the stored ones unless
+    those are larger in the ``order`` columns.  ``after(table, version)``
+    runs once the version is committed, for derived outputs.
     """
-    keys = list(keys)
-    merge = merge or (lambda prev, batch: replace_rows(prev, batch, keys))
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         version = batch_id + 1
-        committed = snapshots.committed_versions(spark, root)
-        if version in committed:
+        if snapshots.is_committed(spark, root, version):
             # The stream's state is not committed yet: the batch must run, though its rows are in the table.
             batch.write.format("noop").mode("overwrite").save()
         else:
-            earlier = [v for v in committed if v < version]
-            # The merge reads the batch twice (its keys and its rows); keep
-            # it so the micro-batch plan, state update included, runs once.
-            rows = batch.persist()
+            changes.write_changes(batch, root, version, keys, order)
+        if after is not None:
+            # Derived outputs read the table more than once: merge its changes only once.
+            table = changes.read_table(spark, root, keys, order).persist()
             try:
-                if earlier:
-                    nxt = merge(snapshots.read_version(spark, root, earlier[-1]), rows)
-                else:
-                    nxt = rows
-                snapshots.write_version(nxt, root, version, overwrite=True)
+                after(table, version)
             finally:
-                rows.unpersist()
-        if after is not None:
-            after(snapshots.read_version(spark, root, version), version)
+                table.unpersist()
     return handle
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelframe.operators import explore, features, labeling, quality
-from reelframe.sources import snapshots
+from reelframe.sources import changes, snapshots
 from reelframe.streaming import jobs
 
 from tests import fixture_tables as fx
@@ -43,8 +43,8 @@ def test_rating_stats_and_labels_survive_restart(spark, tmp_path):
     _deliver(second, src, 2)
     jobs.run_quadrant_labels(spark, src, out, ck)
     jobs.run_quadrant_labels(spark, src, out, ck)  # nothing new: no change
-    assert _same(snapshots.read_latest(spark, f"{out}/stats"), labeling.rating_stats(ratings))
-    assert _same(snapshots.read_latest(spark, f"{out}/labels"), labeling.quadrant_labels(ratings))
+    assert _same(changes.read_table(spark, f"{out}/stats", ["movieId"]), labeling.rating_stats(ratings))
+    assert _same(changes.read_table(spark, f"{out}/labels", ["movieId"]), labeling.quadrant_labels(ratings))
 
 
 def _forget_last_commit(checkpoint):
@@ -83,7 +83,8 @@ def test_rating_streams_survive_a_stop_and_a_crash(spark, tmp_path, name):
             F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("avg_rating")),
         "ratings_latest": lambda: quality.ratings_latest(ratings, fx.movies(spark)).drop("versions"),
     }[name]()
-    assert _same(snapshots.read_latest(spark, f"{out}/labels" if name == "quadrant_labels" else out), want)
+    keys = {"monthly_rating_counts": ["month_start"], "ratings_latest": ["userId", "movieId"]}.get(name, ["movieId"])
+    assert _same(changes.read_table(spark, f"{out}/labels" if name == "quadrant_labels" else out, keys), want)
 
 
 TAG_JOBS = {
@@ -102,7 +103,7 @@ def test_tag_streams_survive_a_stop_and_a_crash(spark, tmp_path, name):
     _deliver(tags.where("userId % 2 = 1"), src, 1)
     TAG_JOBS[name](spark, src, out, str(checkpoint))
     if name == "tag_sets":
-        assert _same(snapshots.read_latest(spark, out), features.movie_tag_sets(tags))
+        assert _same(changes.read_table(spark, f"{out}/sets", ["movieId"]), features.movie_tag_sets(tags))
     else:
         assert _same(snapshots.read_latest(spark, f"{out}/top"), explore.most_tagged(tags, fx.movies(spark)))
 
@@ -116,7 +117,7 @@ def test_feature_stream_survives_a_stop_and_a_crash(spark, tmp_path):
         jobs.run_feature_table(spark, t, r, movies, out, str(checkpoint))
         if part == 0:
             _forget_last_commit(checkpoint)
-    assert _same(snapshots.read_latest(spark, f"{out}/features"), features.feature_table(movies, tags, ratings))
+    assert _same(changes.read_table(spark, f"{out}/features", ["movieId"]), features.feature_table(movies, tags, ratings))
 
 
 def test_catalog_stream_survives_a_stop_and_a_crash(spark, tmp_path):
@@ -126,13 +127,13 @@ def test_catalog_stream_survives_a_stop_and_a_crash(spark, tmp_path):
 
     lines = spark.createDataFrame(LINES, "line_no bigint, line string")
     src, out, checkpoint = str(tmp_path / "src"), str(tmp_path / "out"), tmp_path / "ck"
-    jobs.seed_feed_catalog(fx.movies(spark), f"{out}/catalog")
+    jobs.seed_feed_catalog(fx.movies(spark), out)
     _deliver(lines.where("line_no <= 10"), src, 1)
     jobs.run_catalog_upsert(spark, src, out, str(checkpoint))
     _forget_last_commit(checkpoint)
     _deliver(lines.where("line_no > 10"), src, 1)
     jobs.run_catalog_upsert(spark, src, out, str(checkpoint))
-    got = jobs.catalog_view(snapshots.read_latest(spark, f"{out}/catalog"))
+    got = jobs.read_catalog(spark, out)
     assert _same(got, upsert_catalog(fx.movies(spark), feed.records(feed.parse_lines(lines))))
     assert _same(spark.read.parquet(f"{out}/quarantine").drop("batch"), feed.rejects(feed.parse_lines(lines)))
 
@@ -142,7 +143,7 @@ def test_tag_sets_and_most_tagged(spark, tmp_path):
     src = str(tmp_path / "tags")
     _deliver(tags, src, 3)
     jobs.run_tag_sets(spark, src, str(tmp_path / "sets"), str(tmp_path / "ck1"))
-    assert _same(snapshots.read_latest(spark, str(tmp_path / "sets")), features.movie_tag_sets(tags))
+    assert _same(changes.read_table(spark, str(tmp_path / "sets/sets"), ["movieId"]), features.movie_tag_sets(tags))
     jobs.run_most_tagged(spark, src, fx.movies(spark), str(tmp_path / "top"), str(tmp_path / "ck2"))
     assert _same(snapshots.read_latest(spark, str(tmp_path / "top/top")), explore.most_tagged(tags, fx.movies(spark)))
 
@@ -152,7 +153,7 @@ def test_monthly_counts_include_late_rows(spark, tmp_path):
     src = str(tmp_path / "src")
     _deliver(ratings, src, 3)
     jobs.run_monthly_rating_counts(spark, src, str(tmp_path / "out"), str(tmp_path / "ck"))
-    got = snapshots.read_latest(spark, str(tmp_path / "out"))
+    got = changes.read_table(spark, str(tmp_path / "out"), ["month_start"])
     expected = ratings.groupBy(jobs.utc_month_start(F.col("timestamp")).alias("month_start")).agg(
         F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("avg_rating"))
     assert _same(got, expected)
@@ -165,7 +166,7 @@ def test_feature_table_stream_equals_batch(spark, tmp_path):
     _deliver(ratings, str(tmp_path / "r"), 3)
     jobs.run_feature_table(spark, str(tmp_path / "t"), str(tmp_path / "r"), movies, str(tmp_path / "out"),
                            str(tmp_path / "ck"))
-    got = snapshots.read_latest(spark, str(tmp_path / "out/features"))
+    got = changes.read_table(spark, str(tmp_path / "out/features"), ["movieId"])
     assert _same(got, features.feature_table(movies, tags, ratings))
 
 
@@ -179,7 +180,7 @@ def test_quarantine_and_latest_streams(spark, tmp_path):
     assert _same(bad, quality.ratings_quarantine(ratings, movies))
     assert good.count() + bad.count() == ratings.count()
     jobs.run_ratings_latest(spark, src, movies, str(tmp_path / "l"), str(tmp_path / "ck2"))
-    assert _same(snapshots.read_latest(spark, str(tmp_path / "l")),
+    assert _same(changes.read_table(spark, str(tmp_path / "l"), ["userId", "movieId"]),
                  quality.ratings_latest(ratings, movies).drop("versions"))
 
 
@@ -192,9 +193,9 @@ def test_catalog_stream_order_independent(spark, tmp_path):
     # Later lines are delivered first.
     lines.where("line_no > 10").coalesce(1).write.parquet(src)
     lines.where("line_no <= 10").coalesce(1).write.mode("append").parquet(src)
-    jobs.seed_feed_catalog(fx.movies(spark), str(tmp_path / "out/catalog"))
+    jobs.seed_feed_catalog(fx.movies(spark), str(tmp_path / "out"))
     jobs.run_catalog_upsert(spark, src, str(tmp_path / "out"), str(tmp_path / "ck"))
-    got = jobs.catalog_view(snapshots.read_latest(spark, str(tmp_path / "out/catalog")))
+    got = jobs.read_catalog(spark, str(tmp_path / "out"))
     expected = upsert_catalog(fx.movies(spark), feed.records(feed.parse_lines(lines)))
     assert _same(got, expected)
     rejects = spark.read.parquet(str(tmp_path / "out/quarantine")).drop("batch")
