@@ -9,6 +9,8 @@ from a bounded pool of driver threads, so several small fits run at the
 same time on the cluster instead of one after another.  The scores are
 one small row per subset.  The best score is an optimistic estimate:
 it picks the maximum over the same test rows it reports.
+``choose_features`` avoids that: it picks a subset by cross-validation on
+the training rows and uses the test rows for the chosen subset alone.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelframe.functions.columns import hash_bucket
 from reelframe.functions.vocab import MODEL_FEATURES
 from reelframe.ml import models
 
@@ -26,6 +29,12 @@ from reelframe.ml import models
 # models spread over the cluster; more tasks in each fit mostly add scheduling.
 PARTITIONS = 1
 
+# Seed of the folds; it differs from the split's, whose hash also chose the training rows.
+FOLD_SEED = 4321
+
+CHOICE_SCHEMA = ("features string, n_features int, fold_correct bigint, fold_total bigint, fold_accuracy double, "
+                 "chosen boolean, test_correct bigint, test_total bigint, test_accuracy double")
+
 RESULT_SCHEMA = "features string, n_features int, correct bigint, total bigint, accuracy double"
 
 
@@ -43,13 +52,20 @@ def forest_for(columns):
     return models.forest()
 
 
-def _score(prepared: DataFrame, columns, make_estimator) -> tuple:
-    train = prepared.where(F.col("is_train"))
-    test = prepared.where(~F.col("is_train"))
+def _correct(train: DataFrame, test: DataFrame, columns, make_estimator) -> tuple[int, int, float | None]:
+    """Fits on ``train`` and returns the correct and all rows of ``test``, and the accuracy."""
     model = models.fit(train, columns, make_estimator(columns))
     row = models.accuracy_table(models.scored(model, test)).first()
-    return (", ".join(columns), len(columns), int(row["correct"]), int(row["total"]),
-            None if row["accuracy"] is None else float(row["accuracy"]))
+    return int(row["correct"]), int(row["total"]), None if row["accuracy"] is None else float(row["accuracy"])
+
+
+def _score(prepared: DataFrame, columns, make_estimator) -> tuple:
+    train, test = prepared.where(F.col("is_train")), prepared.where(~F.col("is_train"))
+    return (", ".join(columns), len(columns), *_correct(train, test, columns, make_estimator))
+
+
+def _threads(spark: SparkSession, parallelism: int | None) -> int:
+    return parallelism or max(1, min(32, 2 * spark.sparkContext.defaultParallelism))
 
 
 def subset_search(spark: SparkSession, features_df: DataFrame, candidates=MODEL_FEATURES,
@@ -66,10 +82,42 @@ def subset_search(spark: SparkSession, features_df: DataFrame, candidates=MODEL_
     """
     combos = subsets(candidates)
     prepared = models.prepare(features_df, candidates, partitions=partitions)
-    threads = parallelism or max(1, min(32, 2 * spark.sparkContext.defaultParallelism))
     try:
-        with ThreadPoolExecutor(max_workers=threads) as pool:
+        with ThreadPoolExecutor(max_workers=_threads(spark, parallelism)) as pool:
             rows = list(pool.map(lambda c: _score(prepared, list(c), make_estimator), combos))
     finally:
         prepared.unpersist()
     return spark.createDataFrame(rows, RESULT_SCHEMA)
+
+
+def choose_features(spark: SparkSession, features_df: DataFrame, candidates=MODEL_FEATURES,
+                    make_estimator=perceptron_for, folds: int = 3, parallelism: int | None = None,
+                    partitions: int = PARTITIONS) -> DataFrame:
+    """One row per subset of ``candidates`` with its cross-validated accuracy; the best one is ``chosen``.
+
+    The training rows are cut into ``folds`` by a hash of their key.  Each
+    is scored by a model fitted on the others, and the subset with the most
+    correct rows is chosen, ties going to the one listed first, which has
+    fewer features.  Only the chosen subset is then fitted on all training
+    rows and scored on the test rows, so its test accuracy is no maximum
+    over many tries.  Every fold needs training rows outside it.
+    """
+    combos = subsets(candidates)
+    prepared = models.prepare(features_df, candidates, partitions=partitions)
+    train = prepared.where(F.col("is_train")).withColumn("fold", hash_bucket("movieId", FOLD_SEED, folds))
+
+    def fold_score(task):
+        columns, fold = task
+        return _correct(train.where(F.col("fold") != fold), train.where(F.col("fold") == fold), columns, make_estimator)
+
+    try:
+        with ThreadPoolExecutor(max_workers=_threads(spark, parallelism)) as pool:
+            scores = list(pool.map(fold_score, [(list(c), f) for c in combos for f in range(folds)]))
+        totals = [tuple(sum(s[i] for s in scores[n * folds:(n + 1) * folds]) for i in (0, 1)) for n in range(len(combos))]
+        best = max(range(len(combos)), key=lambda n: (totals[n][0], -n))
+        tested = _score(prepared, list(combos[best]), make_estimator)[2:]
+    finally:
+        prepared.unpersist()
+    rows = [(", ".join(c), len(c), correct, total, round(100 * correct / total, 2) if total else None, n == best,
+             *(tested if n == best else (None, None, None))) for n, (c, (correct, total)) in enumerate(zip(combos, totals))]
+    return spark.createDataFrame(rows, CHOICE_SCHEMA)

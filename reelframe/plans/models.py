@@ -156,6 +156,12 @@ def reduced_feature_subset_search(spark: SparkSession, base_dir: str) -> DataFra
                                 lambda cols: search.perceptron_for(cols, max_iter=REDUCED_MAX_ITER))
 
 
+def chosen_feature_subset(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The subset of tCount, Drama and Comedy to train with, chosen by cross-validation, and its unbiased accuracy."""
+    return search.choose_features(spark, _written_feature_table(spark, base_dir), REDUCED_FEATURES,
+                                  lambda cols: search.perceptron_for(cols, max_iter=REDUCED_MAX_ITER))
+
+
 def forest_feature_subset_search(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out ten-tree forest accuracy for each of the 127 subsets of the seven features."""
     return search.subset_search(spark, _written_feature_table(spark, base_dir), MODEL_FEATURES,

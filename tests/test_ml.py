@@ -87,6 +87,24 @@ def test_subset_search_reports_every_subset_once(spark, planted):
     assert all(0.0 <= r.accuracy <= 100.0 for r in rows)
 
 
+def test_features_are_chosen_without_the_test_rows(spark, planted):
+    def choose(df):
+        return search.choose_features(spark, df, ("tCount", "Drama"), lambda cols: models.forest(num_trees=3)).collect()
+
+    rows = choose(planted)
+    split = models.with_split(planted)
+    n_train = split.where("is_train").count()
+    assert [r.features for r in rows] == ["tCount", "Drama", "tCount, Drama"]
+    assert {r.fold_total for r in rows} == {n_train}  # every training row is scored once, no test row is
+    best, = [r for r in rows if r.chosen]
+    assert best.fold_correct == max(r.fold_correct for r in rows)
+    assert best.test_total == planted.count() - n_train
+    assert all(r.test_total is None for r in rows if not r.chosen)
+    # Other labels in the test rows change the reported accuracy at most, never the choice.
+    spoilt = split.withColumn("label", F.when(F.col("is_train"), F.col("label")).otherwise(3.0 - F.col("label"))).drop("is_train")
+    assert [r[:6] for r in choose(spoilt)] == [r[:6] for r in rows]
+
+
 def test_subsets_order():
     assert len(search.subsets(MODEL_FEATURES)) == 127
     assert search.subsets("ab") == [("a",), ("b",), ("a", "b")]
