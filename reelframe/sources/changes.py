@@ -7,7 +7,8 @@ the table (``FOLD_BYTES`` times its size, or ``FOLD_VERSIONS`` folders), they
 are folded into a whole table in ``ROOT/whole/v=<n>``, where reading then
 starts.  As with snapshots, a folder counts from its ``_SUCCESS`` marker on.
 
-The rows have no column called ``v``.
+A table remembers the ``order`` columns it was written with, in the metadata of
+these columns.  The rows have no column called ``v``.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from reelframe.sources import snapshots
 
 FOLD_BYTES = 4
 FOLD_VERSIONS = 256
+ORDER = "reelframe.order"
 
 
 def _folders(spark: SparkSession, root: str) -> tuple[int | None, list[int]]:
@@ -32,12 +34,25 @@ def _read(spark: SparkSession, root: str, versions: list[int]) -> DataFrame:
     return spark.read.option("basePath", root).parquet(*[snapshots.version_path(root, v) for v in versions])
 
 
+def _marked(rows: DataFrame, order) -> DataFrame:
+    """``rows`` whose ``order`` columns carry their place in the order as metadata, which Parquet files keep."""
+    for place, name in enumerate(order):
+        rows = rows.withMetadata(name, {ORDER: place})
+    return rows
+
+
+def _remembered_order(rows: DataFrame) -> list[str]:
+    marked = [f for f in rows.schema if ORDER in f.metadata]
+    return [f.name for f in sorted(marked, key=lambda f: f.metadata[ORDER])]
+
+
 def read_table(spark: SparkSession, root: str, keys, order=()) -> DataFrame | None:
     """The current rows of the table, or None before its first version.
 
     Per key, the rows with the largest ``order`` columns win (null is
-    smallest), and of equal ones those of the latest version.  Null is a key
-    like any other.
+    smallest), and of equal ones those of the latest version.  Without
+    ``order``, the columns that the table was written with count.  Null is a
+    key like any other.
     """
     whole, since = _folders(spark, root)
     if whole is None and not since:
@@ -46,13 +61,14 @@ def read_table(spark: SparkSession, root: str, keys, order=()) -> DataFrame | No
     if len(parts) == 1 and len(since) < 2:
         return parts[0].drop("v")
     rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    order = order or _remembered_order(parts[-1])
     newest = Window.partitionBy(*keys).orderBy(*[F.desc(c) for c in (*order, "v")])
     return rows.withColumn("_rank", F.rank().over(newest)).where("_rank = 1").drop("_rank", "v")
 
 
 def write_changes(rows: DataFrame, root: str, version: int, keys, order=()) -> None:
     """Adds ``rows``, all rows of the keys they hold, as ``version``; replaces an unfinished attempt at it."""
-    snapshots.write_version(rows, root, version, overwrite=True)
+    snapshots.write_version(_marked(rows, order), root, version, overwrite=True)
     spark = rows.sparkSession
     whole, since = _folders(spark, root)
     sizes = [snapshots.folder_bytes(spark, snapshots.version_path(root, v)) for v in since]

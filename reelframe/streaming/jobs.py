@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from reelframe.functions.columns import utc_month_start, valid_rating
+from reelframe.functions.columns import utc_month_start
 from reelframe.functions.vocab import GENRE_COLUMNS, TAG_COLUMNS
 from reelframe.operators import explore, features, labeling, quality
 from reelframe.operators.merge import last_record_per_key, upsert_catalog
@@ -193,21 +193,18 @@ def run_ratings_latest(spark: SparkSession, source: str, movies: DataFrame, outp
                        available_now: bool = True) -> StreamingQuery:
     """Upserts each user's latest valid rating per movie into the keyed table at ``output``.
 
-    The state store holds the winning (timestamp, rating) per pair, keyed
-    and partitioned by the pair, so a hot movie spreads over its users; a
-    re-delivered or older row leaves the winner, and so the table, as it
-    is.  Catalog membership is the same for every row of a pair, so it is
-    checked on each batch's changed pairs in the sink.
+    The table is the running state: each batch adds its latest rating per
+    pair, and the larger (timestamp, rating) wins when the table is read, so
+    a re-delivered or older row changes nothing.  No second copy of all
+    pairs is held in the memory of a state store.
     """
-    sink = keyed_sink(output, ["userId", "movieId"])
-    keys = movies.select("movieId")
+    sink = keyed_sink(output, ["userId", "movieId"], order=["timestamp", "rating"])
 
-    def merge_known(batch: DataFrame, batch_id: int) -> None:
-        sink(batch.join(keys, "movieId", "left_semi").select(*batch.columns), batch_id)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        sink(quality.ratings_latest(batch, movies).select(*quality.RATING_COLUMNS), batch_id)
 
     ratings = file_stream(spark, source, RATINGS_SCHEMA, files_per_batch)
-    latest = quality.latest_per_pair(ratings.where(valid_rating("rating")), count_name=None)
-    return _start(latest, merge_known, checkpoint, "update", available_now, "ratings_latest")
+    return _start(ratings, merge, checkpoint, "append", available_now, "ratings_latest")
 
 
 def seed_feed_catalog(movies: DataFrame, output: str) -> None:

@@ -184,6 +184,18 @@ def test_quarantine_and_latest_streams(spark, tmp_path):
                  quality.ratings_latest(ratings, movies).drop("versions"))
 
 
+def test_latest_stream_keeps_its_state_in_the_table_alone(spark, tmp_path):
+    older = _more_ratings(spark).selectExpr("userId", "movieId", "0.5D AS rating", "timestamp'1999-01-01' AS timestamp")
+    ratings, movies = _more_ratings(spark).unionByName(older), fx.movies(spark)
+    src, out, checkpoint = str(tmp_path / "src"), str(tmp_path / "out"), tmp_path / "ck"
+    # The newest ratings come first; older ones must not replace them.
+    for part in (ratings.where("timestamp >= '2000-01-01'"), ratings.where("timestamp < '2000-01-01'"), ratings):
+        _deliver(part, src, 1)
+        jobs.run_ratings_latest(spark, src, movies, out, str(checkpoint))
+    assert _same(changes.read_table(spark, out, ["userId", "movieId"]), quality.ratings_latest(ratings, movies).drop("versions"))
+    assert not (checkpoint / "state").exists()
+
+
 def test_catalog_stream_order_independent(spark, tmp_path):
     from reelframe.operators.merge import upsert_catalog
     from reelframe.sources import feed
