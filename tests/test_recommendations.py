@@ -5,6 +5,8 @@ from __future__ import annotations
 import itertools
 import random
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -75,6 +77,26 @@ def test_recommendations_are_the_best_unrated_movies(tastes, movie_block):
     assert liked > 0.8 * got.count()
 
 
+def test_candidates_hold_the_best_movies_of_a_large_catalog():
+    rng = np.random.default_rng(3)
+    ids, offsets, factors = np.arange(6000) * 7, rng.normal(0, 0.3, 6000), rng.normal(0, 0.2, (6000, 4)).astype(np.float32)
+    movies = recommender._together([(ids[::2], offsets[::2], factors[::2]), (ids[1::2], offsets[1::2], factors[1::2])])
+    taste_of = rng.normal(0, 1, (50, 4)) * rng.choice([0, 0.1, 3], (50, 1))
+    scores = 3 + offsets + taste_of @ factors.T.astype(float)
+    # The first half have seen their 2,000 best movies, and one that the model lacks.
+    seen = [ids[np.argsort(-row)[:2000]].tolist() + [5] if n < 25 else None for n, row in enumerate(scores)]
+    users = pd.DataFrame({"userId": range(50), "offset": 0.0, "seen": seen})
+    got = pd.concat(recommender._best_movies(users, taste_of, movies, 3.0, 10)).sort_values(["userId", "rank"])
+    want = [ids[np.argsort(-row)[2000 * (n < 25):][:10]].tolist() for n, row in enumerate(scores)]
+    assert got.groupby("userId").movieId.agg(list).tolist() == want
+    assert got.groupby("userId")["rank"].agg(list).tolist() == [list(range(1, 11))] * 50
+
+
+def test_scores_are_not_shuffled(tastes):
+    plan = recommender.recommend(recommender.fit_taste(tastes), tastes, 3, 7)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan and "Exchange" not in plan[:plan.index("MapInPandas")]
+
+
 def test_users_who_rated_nearly_everything_get_fewer(spark):
     rows = [(1, m, 4.0) for m in range(5)] + [(2, 0, 3.0), (3, 5, 2.0)]
     ratings = spark.createDataFrame(rows, "userId bigint, movieId bigint, rating double")
