@@ -270,24 +270,26 @@ def tag_adoption_by_month(tags: DataFrame) -> DataFrame:
         F.count_distinct("movieId").alias("movies"))
 
 
-def user_genre_affinity(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+def user_genre_affinity(ratings: DataFrame, movies: DataFrame, partitions: int | None = None) -> DataFrame:
     """Per (user, genre token): catalog movies the user rated, those liked, and the liked share.
 
     A user likes a movie when their mean stars for it exceed their mean
-    over all their non-null ratings.  Ratings are first collapsed to one
-    row per (user, movie) with partial results map-side; the user means
-    come from those rows, so no step sees single ratings again.  The two
-    joins are equi-joins on userId and on movieId, which adaptive
-    execution can split when one user or movie holds a large share.
+    over all their non-null ratings.  The ratings take their movie's genres
+    along and are then laid out by user, in ``partitions`` parts; all that
+    follows happens inside a part.  Raise ``partitions`` with the table, so
+    that a task's memory stays the same.
     """
-    # Explicit key checks keep both uses of ``pairs`` identical, so its shuffle is reused.
     present = F.col("rating").isNotNull() & F.col("userId").isNotNull() & F.col("movieId").isNotNull()
-    pairs = (ratings.where(present)
-             .groupBy("userId", "movieId").agg(F.sum("rating").alias("stars"), F.count(F.lit(1)).alias("n")))
-    users = pairs.groupBy("userId").agg((F.sum("stars") / F.sum("n")).alias("user_mean"))
-    liked = (F.col("stars") / F.col("n")) > F.col("user_mean")
-    cells = (pairs.join(users, "userId", "inner").join(distinct_movie_tokens(movies), "movieId", "inner")
+    tokens = distinct_movie_tokens(movies).groupBy("movieId").agg(F.collect_list("genre").alias("genres"))
+    rows = ratings.where(present).select("userId", "movieId", "rating").join(tokens, "movieId", "left")
+    rows = rows.repartition(partitions, "userId") if partitions else rows.repartition("userId")
+    pairs = rows.groupBy("userId", "movieId").agg(
+        F.sum("rating").alias("stars"), F.count(F.lit(1)).alias("n"), F.first("genres").alias("genres"))
+    user = Window.partitionBy("userId")
+    liked = (F.col("stars") / F.col("n")) > (F.sum("stars").over(user) / F.sum("n").over(user))
+    cells = (pairs.select("userId", "genres", liked.alias("liked"))
+             .select("userId", "liked", F.explode("genres").alias("genre"))
              .groupBy("userId", "genre")
-             .agg(F.count(F.lit(1)).alias("rated_movies"), F.count_if(liked).alias("liked_movies")))
+             .agg(F.count(F.lit(1)).alias("rated_movies"), F.count_if("liked").alias("liked_movies")))
     return cells.select("userId", "genre", "rated_movies", "liked_movies",
                         (F.col("liked_movies") / F.col("rated_movies")).alias("liked_share"))

@@ -9,6 +9,8 @@ from reelframe.operators import insights
 from reelframe.plans.featurize import FEATURE_TABLE_SQL, feature_table, saved_rating_stats
 from reelframe.sources import tables
 
+USER_PART_ROWS = 1 << 19    # ratings of the users that one task profiles
+
 
 def most_rated_movies(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """Titles of the k movies with the most ratings."""
@@ -198,7 +200,8 @@ FROM tags GROUP BY 1
 
 def user_genre_affinity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which genres each user rates above their own average, for profiling taste without a model."""
-    return insights.user_genre_affinity(tables.ratings(spark, base_dir), tables.movies(spark, base_dir))
+    ratings = tables.ratings(spark, base_dir)
+    return insights.user_genre_affinity(ratings, tables.movies(spark, base_dir), -(-ratings.count() // USER_PART_ROWS) or 1)
 
 
 USER_GENRE_AFFINITY_SQL = """

@@ -193,6 +193,10 @@ def test_user_genre_affinity_matches_brute_force(spark):
     got = {(x.userId, x.genre): (x.rated_movies, x.liked_movies, x.liked_share)
            for x in insights.user_genre_affinity(ratings, movies).collect()}
     assert got == want
+    parts = insights.user_genre_affinity(ratings, movies, 37)
+    assert {(x.userId, x.genre): (x.rated_movies, x.liked_movies, x.liked_share) for x in parts.collect()} == want
+    # More parts leave each task fewer users: nothing gathers them again.
+    assert parts.rdd.getNumPartitions() == 37
 
 
 def test_rating_gaps_with_ties_repeats_and_a_gap_of_exactly_half_an_hour(spark):
