@@ -43,6 +43,25 @@ def test_similar_movies_equal_brute_force(spark, list_size):
     assert all(r.similar_title == (f"Film {r.similar_movieId}" if r.similar_movieId % 2 else None) for r in got)
 
 
+@pytest.mark.parametrize("task_entries", [1, 150, 400])
+def test_movies_too_large_for_a_task_keep_all_their_pairs(spark, task_entries):
+    rng = random.Random(task_entries)
+    rows = {(u, 1) for u in range(50)} | {(rng.randrange(60), int(1 + 40 * rng.random() ** 2)) for _ in range(400)}
+    pairs = spark.createDataFrame(sorted(rows), "userId bigint, movieId bigint")
+    movies = spark.createDataFrame([(m, None, None) for m in range(1, 51)], MOVIES)
+    got = similarity.similar_movies(pairs, movies, 4, 5, task_entries).collect()
+    assert {(r.movieId, r.rank, r.similar_movieId, r.shared_users, r.similarity) for r in got} == brute_force(rows, 4)
+    assert len(got) == len({(r.movieId, r["rank"]) for r in got})
+
+
+def test_pairs_of_movies_are_not_shuffled(spark):
+    pairs = spark.createDataFrame([(u, m) for u in range(20) for m in range(30)], "userId bigint, movieId bigint")
+    movies = spark.createDataFrame([(m, None, None) for m in range(30)], MOVIES)
+    plan = similarity.similar_movies(pairs, movies)._jdf.queryExecution().optimizedPlan().toString()
+    # The lists are counted where they arrive; no aggregate over pairs follows.
+    assert "MapInArrow" in plan and "Aggregate" not in plan
+
+
 @pytest.fixture(scope="module")
 def tastes(spark):
     """Ratings made up from a movie's quality, a user's mildness and a liking for even or odd movies."""
