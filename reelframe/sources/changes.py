@@ -82,15 +82,23 @@ def write_difference(table: DataFrame, root: str, version: int, keys) -> None:
     """Brings the stored table to the rows of ``table``, writing only keys with a new or different row.
 
     Keys that ``table`` lacks stay as they are stored.  A version that is
-    already written stays as it is.
+    already written stays as it is.  ``table`` is computed once, in a job of
+    its own, so no task holds the sorts and aggregates of both the
+    computation and the comparison.
     """
     if snapshots.is_committed(table.sparkSession, root, version):
         return
     stored = read_table(table.sparkSession, root, keys)
-    if stored is not None:
+    if stored is None:
+        write_changes(table, root, version, keys)
+        return
+    table = table.persist()
+    try:
+        table.count()
         changed = table.exceptAll(stored.select(*table.columns))
-        table = rows_of(table, changed, keys)
-    write_changes(table, root, version, keys)
+        write_changes(rows_of(table, changed, keys), root, version, keys)
+    finally:
+        table.unpersist()
 
 
 def rows_of(table: DataFrame, other: DataFrame, keys) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelframe.sources import changes, snapshots
 
@@ -40,3 +41,18 @@ def test_an_update_writes_its_changes_only(spark, tmp_path):
     changes.write_difference(changed, root, 2, ["id"])  # a repeated update changes nothing
     assert changes.read_table(spark, root, ["id"]).exceptAll(changed).count() == 0
     assert changes.read_table(spark, root, ["id"]).count() == 50_000
+
+
+def test_an_updated_table_is_computed_once(spark, tmp_path):
+    root, computed = str(tmp_path / "t"), spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(value):
+        computed.add(1)
+        return value
+
+    changes.write_difference(spark.range(100).selectExpr("id", "id AS at"), root, 1, ["id"])
+    table = spark.range(100).select("id", counted(F.col("id") + F.when(F.col("id") == 7, 1).otherwise(0)).alias("at"))
+    changes.write_difference(table, root, 2, ["id"])
+    assert _rows(snapshots.read_version(spark, root, 2)) == [(7, 8)]
+    assert computed.value == 100
